@@ -298,3 +298,46 @@ ORDER BY bucket
 CITING_IDS_BY_CITED_SQL = f"""
 SELECT cited, list_sort(list(DISTINCT citing)) AS citing FROM ({CITATIONS_SQL}) GROUP BY cited
 """
+
+_PAIRS_SQL = f"SELECT DISTINCT citing, cited FROM ({CITATIONS_SQL})"
+
+
+def _joined_sql() -> dict[str, str]:
+    from tallyline.plans.patent_table import LATEST_PATENT_RECORDS_SQL as latest
+    from tallyline.plans.patent_table import TYPED_PATENT_RECORDS_SQL as typed
+
+    return {
+        "dangling_citations": f"""
+SELECT cited, n FROM ({TIMES_CITED_SQL})
+WHERE cited NOT IN (SELECT patent_id FROM ({typed}))""",
+        "times_cited_by_group": f"""
+SELECT r.country, r.state, count(DISTINCT p.cited) AS patents, count(*) AS n
+FROM ({_PAIRS_SQL}) p JOIN ({latest}) r ON p.cited = r.patent_id GROUP BY r.country, r.state""",
+        "group_citation_flows": f"""
+SELECT a.country AS citing_country, b.country AS cited_country, count(*) AS n
+FROM ({_PAIRS_SQL}) p JOIN ({latest}) a ON p.citing = a.patent_id JOIN ({latest}) b ON p.cited = b.patent_id
+GROUP BY 1, 2""",
+        "citation_lag": f"""
+SELECT CAST(a.grant_year - b.grant_year AS INTEGER) AS lag, count(*) AS n
+FROM ({_PAIRS_SQL}) p JOIN ({latest}) a ON p.citing = a.patent_id JOIN ({latest}) b ON p.cited = b.patent_id
+GROUP BY 1""",
+        "most_cited_patents": f"""
+SELECT CAST(t.rank AS INTEGER) AS rank, t.cited, t.n, r.country, r.state, r.grant_year
+FROM (SELECT row_number() OVER (ORDER BY n DESC, cited) AS rank, cited, n FROM ({TIMES_CITED_SQL})
+      ORDER BY n DESC, cited LIMIT 100) t
+LEFT JOIN ({latest}) r ON r.patent_id = t.cited ORDER BY rank""",
+        "times_cited_by_grant_year": f"""
+SELECT r.grant_year, count(*) AS patents, count(t.n) AS cited_patents,
+       CAST(coalesce(sum(t.n), 0) AS BIGINT) AS citations,
+       coalesce(sum(t.n), 0) / count(*) AS mean_citations
+FROM ({latest}) r LEFT JOIN ({TIMES_CITED_SQL}) t ON t.cited = r.patent_id GROUP BY r.grant_year""",
+    }
+
+
+JOINED_SQL = _joined_sql()
+DANGLING_CITATIONS_SQL = JOINED_SQL["dangling_citations"]
+TIMES_CITED_BY_GROUP_SQL = JOINED_SQL["times_cited_by_group"]
+GROUP_CITATION_FLOWS_SQL = JOINED_SQL["group_citation_flows"]
+CITATION_LAG_SQL = JOINED_SQL["citation_lag"]
+MOST_CITED_PATENTS_SQL = JOINED_SQL["most_cited_patents"]
+TIMES_CITED_BY_GRANT_YEAR_SQL = JOINED_SQL["times_cited_by_grant_year"]

@@ -181,3 +181,41 @@ def latest_patent_records_from(spark: SparkSession, tables_dir: str) -> DataFram
 
 def patents_by_assignee_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patents_by_assignee(read_table(spark, tables_dir, PATENTS))
+
+
+# DuckDB statements stating the results above over the same tables ----------
+
+_INT_CHECK = "(f[{i}] = '' OR (regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS {t}) IS NOT NULL))"
+_TYPED_COLUMNS = ",\n       ".join(
+    (f"TRY_CAST(nullif(f[{i + 1}], '') AS {'BIGINT' if k == 'bigint' else 'INTEGER'}) AS {n}" if k != "string" else f"nullif(f[{i + 1}], '') AS {n}")
+    for i, (n, k) in enumerate(PATENT_COLUMNS)
+)
+_TYPE_CHECKS = " AND ".join(
+    _INT_CHECK.format(i=i + 1, t="BIGINT" if k == "bigint" else "INTEGER") for i, (n, k) in enumerate(PATENT_COLUMNS) if k != "string"
+)
+
+TYPED_PATENT_RECORDS_SQL = f"""
+WITH l AS (SELECT source, line_no, loaded_at, regexp_replace(value, '\\r$', '') AS line FROM patent_lines),
+p AS (SELECT source, line_no, loaded_at, line,
+             regexp_full_match(line, '(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*)?(?:,(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*)?)*') AS ok,
+             list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,"][^,]*|)', 1),
+                            lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+      FROM l)
+SELECT {_TYPED_COLUMNS},
+       source, line_no, loaded_at
+FROM p
+WHERE line <> '' AND ok AND f[1] <> 'PATENT_ID' AND len(f) = 13
+  AND f[1] <> '' AND f[2] <> '' AND f[3] <> '' AND {_TYPE_CHECKS}
+"""
+
+LATEST_PATENT_RECORDS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY patent_id ORDER BY loaded_at DESC, source DESC, line_no DESC) AS rn
+  FROM ({TYPED_PATENT_RECORDS_SQL}))
+WHERE rn = 1
+"""
+
+PATENTS_BY_ASSIGNEE_SQL = f"""
+SELECT assignee, count(*) AS patents, min(grant_year) AS first_year, max(grant_year) AS last_year
+FROM ({LATEST_PATENT_RECORDS_SQL}) WHERE assignee IS NOT NULL GROUP BY assignee
+"""
