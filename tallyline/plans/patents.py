@@ -307,7 +307,7 @@ FROM (SELECT source, line_no, value, loaded_at,
 """
 
 ACCEPTED_PATENTS_SQL = f"""
-SELECT source, line_no, value, id, fields, fields[4] || fields[5] AS group_key
+SELECT source, line_no, value, loaded_at, id, fields, fields[4] || fields[5] AS group_key
 FROM ({PATENT_FIELDS_SQL}) WHERE len(fields) >= 5
 """
 
@@ -372,3 +372,8 @@ SELECT source, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
        max(loaded_at) AS loaded_at
 FROM ({PATENT_FIELDS_SQL}) GROUP BY source
 """
+
+DAILY_GROUP_LOADS_SQL = f"""
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, group_key, count(*) AS n
+FROM ({ACCEPTED_PATENTS_SQL}) GROUP BY 1, 2
+"""

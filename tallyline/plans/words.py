@@ -236,6 +236,11 @@ WHERE NOT regexp_full_match(word, '[0-9]{{8}}')
 GROUP BY word HAVING count(*) < 1000
 """
 
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS n FROM ({CLEANED_WORDS_SQL})
+WHERE NOT regexp_full_match(word, '[0-9]{{8}}') GROUP BY word
+"""
+
 RAREST_WORDS_SQL = f"""
 SELECT n, word FROM ({WORD_FREQUENCIES_SQL}) ORDER BY n, word
 """

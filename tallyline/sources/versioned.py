@@ -1,0 +1,93 @@
+"""Versioned Parquet tables with an append-only commit log.
+
+A stored table lives in one folder:
+
+* ``<store>/data/<version>-<attempt>/`` holds each version's rows;
+* ``<store>/commits/`` is a small Parquet log with one row per committed
+  version: ``version``, ``path``, ``sources`` (delivered files merged by it)
+  and ``batch_id`` (the streaming micro-batch that produced it, if any).
+
+A version becomes visible only when its commit row is appended, after its
+data is fully written, so a job stopped at any point leaves the table at its
+last commit; an abandoned attempt's folder is simply never referenced.
+Readers take the highest committed version.  Each merge writes a whole new
+version, so the cost of a commit grows with the table, not the history.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("sources", T.ArrayType(T.StringType()), False),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+def _commits(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{store}/commits")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def last_commit(spark: SparkSession, store: str):
+    """The newest commit row, or None for a table never committed."""
+    log = _commits(spark, store)
+    if log is None:
+        return None
+    return log.orderBy(F.col("version").desc()).limit(1).first()
+
+
+def merged_sources(spark: SparkSession, store: str) -> DataFrame:
+    """One ``source`` row per delivered file already merged into the table."""
+    log = _commits(spark, store)
+    if log is None:
+        return spark.createDataFrame([], "source STRING")
+    return log.select(F.explode("sources").alias("source")).distinct()
+
+
+def committed_batch(spark: SparkSession, store: str, batch_id: int) -> bool:
+    """True when a streaming micro-batch was already committed."""
+    log = _commits(spark, store)
+    return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def read_current(spark: SparkSession, store: str, schema: str | None = None) -> DataFrame | None:
+    """The latest committed version, or None (an empty frame with ``schema`` if given)."""
+    head = last_commit(spark, store)
+    if head is None:
+        return spark.createDataFrame([], schema) if schema else None
+    return spark.read.parquet(head["path"])
+
+
+def commit(
+    spark: SparkSession,
+    store: str,
+    rows: DataFrame,
+    sources: list[str] = (),
+    batch_id: int | None = None,
+    partitions: int | None = None,
+) -> int:
+    """Write ``rows`` as the next version and append its commit row; returns the version."""
+    head = last_commit(spark, store)
+    version = 0 if head is None else head["version"] + 1
+    path = f"{store}/data/{version:010d}-{uuid.uuid4().hex}"
+    out = rows.repartition(partitions) if partitions else rows
+    out.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame(
+        [(version, path, list(sources), batch_id)], "version BIGINT, path STRING, sources ARRAY<STRING>, batch_id BIGINT"
+    ).withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    return version
