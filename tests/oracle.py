@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -19,6 +20,8 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
     if hasattr(v, "tolist"):
