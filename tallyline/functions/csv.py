@@ -28,8 +28,9 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_one_cr(c: str | Column) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    """Remove one trailing carriage return (a plain suffix test, no regex)."""
+    col = _col(c)
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def is_well_formed(c: str | Column) -> Column:
@@ -52,3 +53,52 @@ def csv_fields(c: str | Column) -> Column:
     """The unquoted fields of a line, or NULL when the line is malformed."""
     col = _col(c)
     return F.when(is_well_formed(col), F.transform(raw_fields(col), unquote))
+
+
+def _at_most(bound: int) -> str:
+    """Digits (leading zeros already consumed) of a value from 0 to ``bound``.
+
+    Built from the decimal digits of the bound: every shorter number, then for
+    each position a smaller digit after the bound's prefix, then the bound.
+    """
+    digits = str(bound)
+    n = len(digits)
+    parts = []
+    if n > 1:
+        parts.append(f"[1-9][0-9]{{0,{n - 2}}}")
+    for i, ch in enumerate(digits):
+        lo = 1 if i == 0 else 0
+        d = int(ch)
+        if d > lo:
+            rest = n - i - 1
+            tail = f"[0-9]{{{rest}}}" if rest else ""
+            parts.append(f"{digits[:i]}[{lo}-{d - 1}]{tail}")
+    parts.append(digits)
+    return "(?:" + "|".join(parts) + ")"
+
+
+def integer_pattern(bits: int) -> str:
+    """A signed decimal integer (leading zeros allowed) that fits in ``bits`` bits."""
+    top = 2 ** (bits - 1)
+    return rf"(?:-(?=[0-9])0*+{_at_most(top)}?|\+?(?=[0-9])0*+{_at_most(top - 1)}?)"
+
+
+def record_pattern(columns, required=()) -> str:
+    """One anchored pattern for a whole valid record.
+
+    ``columns`` is a sequence of ``(name, kind)`` with kind ``bigint``,
+    ``int`` or ``string``.  Integer fields may be quoted, must be empty or an
+    in-range integer, and must be non-empty when their name is in
+    ``required``.  The pattern checks quoting, the exact field count, types
+    and ranges in one pass, so a filter on it stays inside generated code.
+    One trailing carriage return is allowed.
+    """
+    fields = []
+    for name, kind in columns:
+        if kind == "string":
+            fields.append(_FIELD)
+            continue
+        number = integer_pattern(64 if kind == "bigint" else 32)
+        body = f'(?:{number}|"{number}")'
+        fields.append(body if name in required else f'(?:{body}|""|)')
+    return r"\A" + ",".join(fields) + r"\r?\z"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import csv
-from tallyline.functions import numbers
 from tallyline.sources import read_table
 
 PATENTS = "patent_lines"
@@ -42,81 +41,72 @@ LINE_COLUMNS = ("source", "line_no", "loaded_at")
 TABLE_COLUMNS = tuple(name for name, _ in PATENT_COLUMNS) + LINE_COLUMNS
 
 
-def _typed(field, kind: str):
-    if kind == "bigint":
-        return numbers.parse_long_or_null(field)
-    if kind == "int":
-        return numbers.parse_int_or_null(field)
-    return field
+VALID_RECORD = csv.record_pattern(PATENT_COLUMNS, REQUIRED)
 
 
-def _fits(field, spec):
-    """True when one unquoted field suits its column spec (kind, required)."""
-    empty_ok = ~spec["required"]
-    typed_ok = (
-        F.when(spec["kind"] == "bigint", numbers.parse_long_or_null(field).isNotNull())
-        .when(spec["kind"] == "int", numbers.parse_int_or_null(field).isNotNull())
-        .otherwise(F.lit(True))
-    )
-    return F.when(field.isNull(), F.lit(False)).when(field == "", empty_ok).otherwise(typed_ok)
+def _typed_columns(raw: str = "_raw") -> list:
+    """The 13 typed columns from the raw (still quoted) fields; empty fields become NULL.
+
+    A valid integer field is digits with at most one pair of outer quotes, so
+    deleting quotes and casting is exact (an empty field casts to NULL).
+    Text fields are unquoted in full.  The fields come from the line as
+    delivered, so one trailing carriage return is removed from the last one.
+    The expressions are kept small so that the generated code stays within
+    the size the JVM compiles.
+    """
+    out = []
+    last = len(PATENT_COLUMNS) - 1
+    for pos, (name, kind) in enumerate(PATENT_COLUMNS):
+        field = F.get(F.col(raw), pos)
+        if pos == last:
+            field = csv.strip_one_cr(field)
+        if kind == "string":
+            text = F.when((field != "") & (field != '""'), csv.unquote(field))
+        else:
+            text = F.replace(field, F.lit('"'), F.lit("")).try_cast(kind)
+        out.append(text.alias(name))
+    return out
+
+
+def is_valid_record(line) -> "F.Column":
+    """True for a line that loads: 13 well-quoted fields, typed values in range, required ones present."""
+    return line.rlike(VALID_RECORD)
 
 
 def classify_patent_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed columns and a ``status``.
 
     ``status`` is ``valid``, ``blank``, ``header`` or ``invalid``; ``reason``
-    says why a line is invalid.  The line is split once.  The validity test
-    walks the fields in one ``zip_with`` pass against the column specs, so a
-    filter on ``status`` (which Catalyst evaluates below the projection)
-    re-reads the split fields only a few times; the typed columns are then
-    plain per-field expressions inside generated code.
+    says why a line is invalid.  Validity is one anchored pattern over the
+    whole line (quoting, field count, integer syntax and range), so it stays
+    inside generated code; the fields are split once for the typed columns.
     """
     line = csv.strip_one_cr("value")
-    parsed = lines.select(
-        *LINE_COLUMNS,
-        "value",
-        (line == "").alias("_blank"),
-        csv.is_well_formed(line).alias("_ok"),
-        csv.raw_fields(line).alias("_raw"),
-    )
-    specs = F.array(
-        *[
-            F.struct(F.lit(kind).alias("kind"), F.lit(name in REQUIRED).alias("required"))
-            for name, kind in PATENT_COLUMNS
-        ]
-    )
-    fits = F.forall(F.zip_with(F.col("_raw"), specs, lambda raw, spec: _fits(csv.unquote(raw), spec)), lambda ok: ok)
-    n_fields = F.size("_raw")
-    first = F.replace(F.get(F.col("_raw"), 0), F.lit('"'), F.lit(""))
+    parsed = lines.select(*LINE_COLUMNS, "value", line.alias("_line"))
+    raw = csv.raw_fields("value")
+    first = F.replace(F.get(raw, 0), F.lit('"'), F.lit(""))
+    n_fields = F.size(raw)
     status = (
-        F.when(F.col("_blank"), F.lit("blank"))
-        .when(~F.col("_ok"), F.lit("invalid"))
-        .when(first == HEADER_FIRST_FIELD, F.lit("header"))
-        .when(n_fields != len(PATENT_COLUMNS), F.lit("invalid"))
-        .when(fits, F.lit("valid"))
+        F.when(F.col("_line") == "", F.lit("blank"))
+        .when(is_valid_record(F.col("value")), F.lit("valid"))
+        .when(csv.is_well_formed("_line") & (first == HEADER_FIRST_FIELD), F.lit("header"))
         .otherwise(F.lit("invalid"))
     )
     reason = (
-        F.when(~F.col("_ok"), F.lit("unbalanced quotes"))
+        F.when(~csv.is_well_formed("_line"), F.lit("unbalanced quotes"))
         .when(n_fields != len(PATENT_COLUMNS), F.concat(F.lit("field count "), n_fields.cast("string")))
         .otherwise(F.lit("bad or missing value"))
     )
     classified = parsed.select(
-        *LINE_COLUMNS, "value", "_raw", status.alias("status"), F.when(status == "invalid", reason).alias("reason")
-    )
-    texts = {name: csv.unquote(F.get(F.col("_raw"), pos)) for pos, (name, _) in enumerate(PATENT_COLUMNS)}
-    return classified.select(
-        *[F.when(texts[name] != "", _typed(texts[name], kind)).cast(kind).alias(name) for name, kind in PATENT_COLUMNS],
-        *LINE_COLUMNS,
-        "value",
-        "status",
-        "reason",
+        *LINE_COLUMNS, "value", raw.alias("_raw"), status.alias("status"), F.when(status == "invalid", reason).alias("reason")
     )
+    return classified.select(*_typed_columns(), *LINE_COLUMNS, "value", "status", "reason")
 
 
 def typed_patent_records(lines: DataFrame) -> DataFrame:
     """The valid lines as typed patent rows, repeats included."""
-    return classify_patent_lines(lines).where(F.col("status") == "valid").select(*TABLE_COLUMNS)
+    valid = lines.select(*LINE_COLUMNS, "value").where(is_valid_record(F.col("value")))
+    return valid.select(csv.raw_fields("value").alias("_raw"), *LINE_COLUMNS).select(*_typed_columns(), *LINE_COLUMNS)
 
 
 def quarantined_patent_lines(lines: DataFrame) -> DataFrame:
