@@ -1,10 +1,11 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Both algorithms keep one row per vertex as their state and join it with the
-edge table once per round.  After every round the state is written with
-``checkpoint()`` to the folder named by ``spark.checkpoint.dir``, which cuts
-the lineage (the plan does not grow with the number of rounds) and lets a
-round resume from stored state when executors are lost.
+edge table once per round.  A round reads the previous state twice, so the
+state is written with ``checkpoint()`` to the folder named by
+``spark.checkpoint.dir`` after every round: without that cut the plan would
+double in size each round.  The stored state also lets a round resume after
+executors are lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def rank_scores(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 500,
 ) -> DataFrame:
     """``vertex, rank``: PageRank with uniform teleport and dangling mass spread evenly.
@@ -53,13 +54,12 @@ def rank_scores(
         flow = weighted.join(y.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("y")).alias("inflow")
         )
+        new_y = F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0))
         nxt = y.join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
-            "vertex",
-            (F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("y"),
-            F.abs(F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0)) - F.col("y")).alias("delta"),
+            "vertex", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("delta")
         )
         nxt = _stored(nxt)
-        worst = nxt.agg(F.max(F.col("delta") / F.col("y"))).first()[0]
+        worst = nxt.agg(F.max("delta")).first()[0]
         y = nxt.drop("delta")
         if worst is None or worst <= tolerance:
             break
@@ -67,7 +67,9 @@ def rank_scores(
     return y.select("vertex", (F.col("y") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, a: str = "src", b: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    edges: DataFrame, a: str = "src", b: str = "dst", max_rounds: int = 200
+) -> DataFrame:
     """``vertex, component``: undirected connected components, each named by its smallest vertex.
 
     Labels start as the vertex itself.  Each round takes, for every vertex,
