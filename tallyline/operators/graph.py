@@ -17,8 +17,16 @@ from tallyline.session import shared_root
 
 
 def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint and return the stored copy.
+
+    The rows are cached while they are written: a reliable checkpoint saves
+    its data in a second job, which would otherwise recompute the round.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def rank_scores(
@@ -28,6 +36,7 @@ def rank_scores(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 500,
+    rounds_per_check: int = 4,
 ) -> DataFrame:
     """``vertex, rank``: PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -37,31 +46,42 @@ def rank_scores(
     ``r`` is proportional to ``y = 1 + d * A y`` (A the out-degree-weighted
     adjacency), so the rounds iterate ``y`` and normalize once at the end.
     On an acyclic graph ``y`` is exact after as many rounds as the longest
-    path; otherwise rounds stop when no value moves by more than
-    ``tolerance`` relative.  Vertices are all ends of ``edges``; repeated
-    edges and self-loops should be removed by the caller.
+    path.
+
+    Each round reads the previous ``y`` once, so ``rounds_per_check`` rounds
+    run as one plan before ``y`` is checkpointed and compared with the last
+    checkpoint; rounds stop when no value moved by more than ``tolerance``
+    relative over those rounds.  Vertices are all ends of ``edges``;
+    repeated edges and self-loops should be removed by the caller.
     """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    e = _stored(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
     out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _stored(
-        e.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
-    )
+    weighted = _stored(e.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")))
     vertices = _stored(
         e.select(F.col("src").alias("vertex")).union(e.select(F.col("dst").alias("vertex"))).distinct()
     )
-    y = _stored(vertices.withColumn("y", F.lit(1.0)))
-    for _ in range(max_rounds):
+
+    def step(y: DataFrame) -> DataFrame:
         flow = weighted.join(y.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("y")).alias("inflow")
         )
-        new_y = F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0))
-        nxt = y.join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
-            "vertex", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("delta")
+        return vertices.join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
+            "vertex", (F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("y")
         )
+
+    y = _stored(vertices.withColumn("y", F.lit(1.0)))
+    done = 0
+    while done < max_rounds:
+        nxt = y
+        for _ in range(min(rounds_per_check, max_rounds - done)):
+            nxt = step(nxt)
+            done += 1
         nxt = _stored(nxt)
-        worst = nxt.agg(F.max("delta")).first()[0]
-        y = nxt.drop("delta")
-        if worst is None or worst <= tolerance:
+        moved = nxt.join(y.withColumnRenamed("y", "prev"), "vertex").agg(
+            F.max(F.abs(F.col("y") - F.col("prev")) / F.col("y"))
+        ).first()[0]
+        y = nxt
+        if moved is None or moved <= tolerance:
             break
     total = y.select(F.sum("y")).scalar()
     return y.select("vertex", (F.col("y") / total).alias("rank"))
@@ -79,11 +99,10 @@ def connected_components(
     the component, so when a round changes nothing every component carries
     its minimum.
     """
-    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where(F.col("u") != F.col("v"))
+    pairs = _stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")))
+    e = pairs.where(F.col("u") != F.col("v"))
     both = _stored(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    vertices = (
-        edges.select(F.col(a).alias("vertex")).union(edges.select(F.col(b).alias("vertex"))).distinct()
-    )
+    vertices = pairs.select(F.col("u").alias("vertex")).union(pairs.select(F.col("v").alias("vertex"))).distinct()
     label = _stored(vertices.withColumn("label", F.col("vertex")))
     for _ in range(max_rounds):
         seen = both.join(label.withColumnsRenamed({"vertex": "v", "label": "nl"}), "v").groupBy("u").agg(
