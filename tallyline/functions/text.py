@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 # The five characters that separate tokens: space, tab, LF, CR, form feed.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
-DELIMITER_RUN = r"[ \t\n\r\f]+"
-# Java's \p{Punct} is the 32 ASCII punctuation characters
-# !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~ and nothing else.
-PUNCTUATION_PATTERN = r"\p{Punct}"
+# The token delimiters other than space: tab, LF, CR, form feed.
+OTHER_DELIMITERS = "\t\n\r\f"
+# The 32 ASCII punctuation characters, in code point order; cleaning deletes them.
+ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,22 +31,42 @@ def tokens(c: str | Column) -> Column:
 
 
 def strip_punctuation(c: str | Column) -> Column:
-    """Delete every ASCII punctuation character: ``don't`` becomes ``dont``."""
-    return F.regexp_replace(_col(c), PUNCTUATION_PATTERN, "")
+    """Delete every ASCII punctuation character: ``don't`` becomes ``dont``.
 
+    ``translate`` maps characters one by one, with no regex.
+    """
+    return F.translate(_col(c), ASCII_PUNCTUATION, "")
 
-def cleaned_words(c: str | Column) -> Column:
-    """The array of non-empty cleaned words of a text column.
 
-    Punctuation is deleted from the whole text before splitting.  No
-    punctuation character is a delimiter, so this yields exactly the
-    non-empty cleaned tokens, with one regex pass per line instead of one per
-    token.
+def word_pieces(c: str | Column) -> Column:
+    """The text with punctuation deleted, split at every single delimiter.
+
+    The non-empty pieces are exactly the cleaned words: no punctuation
+    character is a delimiter, so deleting punctuation before splitting
+    changes no token boundary.  Delimiters are first mapped to a space so the
+    split is on one literal character.  Runs of delimiters give empty pieces,
+    which callers drop.
     """
-    parts = F.split(strip_punctuation(c), DELIMITER_RUN)
-    return F.filter(parts, lambda w: w != "")
+    spaced = F.translate(_col(c), OTHER_DELIMITERS + ASCII_PUNCTUATION, " " * len(OTHER_DELIMITERS))
+    return F.split(spaced, " ")
+
+
+def token_pieces(c: str | Column) -> Column:
+    """The text split at every single delimiter; the non-empty pieces are the tokens."""
+    return F.split(F.translate(_col(c), OTHER_DELIMITERS, " " * len(OTHER_DELIMITERS)), " ")
+
+
+def cleaned_words(c: str | Column) -> Column:
+    """The array of non-empty cleaned words of a text column."""
+    return F.filter(word_pieces(c), lambda w: w != "")
+
+
+def is_blank_text(c: str | Column) -> Column:
+    """True when the text holds no token (empty or only delimiters)."""
+    return F.translate(_col(c), " " + OTHER_DELIMITERS, "") == ""
 
 
 def is_digit_code(c: str | Column, length: int = 8) -> Column:
-    """True for a word of exactly ``length`` ASCII digits."""
-    return _col(c).rlike(rf"\A[0-9]{{{length}}}\z")
+    """True for a word of exactly ``length`` ASCII digits (the regex runs only on words of that length)."""
+    col = _col(c)
+    return (F.length(col) == length) & col.rlike(rf"\A[0-9]{{{length}}}\z")

@@ -43,9 +43,11 @@ def words(
     """One row per cleaned, non-empty word, digit codes dropped.
 
     Equivalent to ``tokenize`` → ``strip_punctuation`` → ``drop_empty`` →
-    ``drop_digit_codes`` but strips punctuation once per line.
+    ``drop_digit_codes`` but cleans each line once, with character mapping
+    and a one-character split instead of regular expressions.
     """
-    out_df = df.select(*keep, F.explode(text.cleaned_words(col)).alias(out))
+    pieces = df.select(*keep, F.explode(text.word_pieces(col)).alias(out))
+    out_df = pieces.where(F.col(out) != "")
     if code_length is not None:
         out_df = drop_digit_codes(out_df, out, code_length)
     return out_df

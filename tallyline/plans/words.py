@@ -80,38 +80,38 @@ def corpus_statistics(lines: DataFrame, col: str = "value", limit: int = RARE_LI
     """One-row profile: lines, empty lines, tokens, punctuation-only tokens,
     digit codes, words, vocabulary and rare-word count.
 
-    Token classes are counted per line with array functions, so only the
-    vocabulary needs a shuffle; the two vocabulary figures enter as scalar
-    subqueries.
+    Three aggregations over the same scan: per line, per token (one exploded
+    pass that classifies each token), and per word for the vocabulary, which
+    is the only one that shuffles.  The token and vocabulary figures enter the
+    line profile as two scalar subqueries, each run once.
     """
-    toks = tx.tokens(col)
-    cleaned = F.transform(toks, tx.strip_punctuation)
-    per_line = lines.select(
-        F.size(toks).alias("t"),
-        F.size(F.filter(cleaned, lambda w: w == "")).alias("p"),
-        F.size(F.filter(cleaned, lambda w: tx.is_digit_code(w))).alias("c"),
+    per_line = lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(tx.is_blank_text(col), 1)).alias("empty_lines"),
+    )
+    pieces = lines.select(F.explode(tx.token_pieces(col)).alias("token")).where(F.col("token") != "")
+    cleaned = pieces.select(tx.strip_punctuation("token").alias("w"))
+    kinds = cleaned.agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count(F.when(F.col("w") == "", 1)).alias("punctuation_only"),
+        F.count(F.when(tx.is_digit_code("w"), 1)).alias("codes"),
     )
-    vocab = word_counts(lines, col)
-    stats = vocab.agg(
+    vocab = word_counts(lines, col).agg(
         F.count(F.lit(1)).alias("vocabulary"),
         F.count(F.when(F.col("n") < limit, 1)).alias("rare_words"),
     )
-    return per_line.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("t") == 0, 1)).alias("empty_lines"),
-        F.sum("t").cast("long").alias("tokens"),
-        F.sum("p").cast("long").alias("punctuation_only"),
-        F.sum("c").cast("long").alias("codes"),
-        F.sum(F.col("t") - F.col("p") - F.col("c")).cast("long").alias("words"),
-    ).select(
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+    k = kinds.select(F.struct("tokens", "punctuation_only", "codes")).scalar()
+    v = vocab.select(F.struct("vocabulary", "rare_words")).scalar()
+    tokens, punct, codes = k.getField("tokens"), k.getField("punctuation_only"), k.getField("codes")
+    return per_line.select(
+        F.col("lines").cast("long"),
         F.col("empty_lines").cast("long"),
-        F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce("punctuation_only", F.lit(0)).cast("long").alias("punctuation_only"),
-        F.coalesce("codes", F.lit(0)).cast("long").alias("codes"),
-        F.coalesce("words", F.lit(0)).cast("long").alias("words"),
-        stats.select("vocabulary").scalar().cast("long").alias("vocabulary"),
-        stats.select("rare_words").scalar().cast("long").alias("rare_words"),
+        tokens.cast("long").alias("tokens"),
+        punct.cast("long").alias("punctuation_only"),
+        codes.cast("long").alias("codes"),
+        (tokens - punct - codes).cast("long").alias("words"),
+        v.getField("vocabulary").cast("long").alias("vocabulary"),
+        v.getField("rare_words").cast("long").alias("rare_words"),
     )
 
 
