@@ -377,3 +377,7 @@ DAILY_GROUP_LOADS_SQL = f"""
 SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, group_key, count(*) AS n
 FROM ({ACCEPTED_PATENTS_SQL}) GROUP BY 1, 2
 """
+
+SORTED_GROUP_SIZES_SQL = f"""
+SELECT group_key, n FROM ({GROUP_SIZES_SQL}) ORDER BY group_key
+"""

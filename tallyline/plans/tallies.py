@@ -113,3 +113,8 @@ SELECT 'Riemann Sum:' AS label,
        sum((9.0::DOUBLE / 9999) / ((CAST(split_part(value, chr(9), 1) AS BIGINT)::DOUBLE - 1) * 9 / 9999 + 1)) AS total
 FROM sample_lines HAVING count(*) > 0
 """
+
+LOG_HISTOGRAM_LEVELS_SQL = f"""
+SELECT bucket, total, label, CAST(round(4 * log10(greatest(total, 0) + 1)) AS INTEGER) AS level, bar
+FROM ({LOG_HISTOGRAM_SQL}) ORDER BY bucket
+"""
