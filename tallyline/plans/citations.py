@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions import numbers
 from tallyline.operators import aggregate
 from tallyline.operators.histogram import log_histogram
 from tallyline.plans import patent_table
@@ -31,8 +30,9 @@ def classify_citation_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``citing``, ``cited`` and a ``status``: citation, header, blank or invalid."""
     v = F.col("value")
     parts = F.split(v, ",", 2)
-    citing = numbers.parse_long_or_null(F.get(parts, 0), signed=False)
-    cited = numbers.parse_long_or_null(F.get(parts, 1), signed=False)
+    # once the line is digits, comma, digits, a failed cast can only mean out of range
+    citing = F.get(parts, 0).try_cast("long")
+    cited = F.get(parts, 1).try_cast("long")
     header = F.upper(F.replace(v, F.lit('"'), F.lit(""))) == "CITING,CITED"
     ok = v.rlike(CITATION_PATTERN) & citing.isNotNull() & cited.isNotNull()
     status = (
