@@ -1,6 +1,7 @@
 """Run a job from the command line, text files or line tables in, text lines out.
 
-    spark-submit --py-files tallyline.zip -m tallyline.cli JOB INPUT OUTPUT [--parquet]
+    spark-submit --py-files tallyline.zip tallyline/cli.py JOB INPUT OUTPUT [--parquet]
+    python -m tallyline.cli JOB INPUT OUTPUT [--parquet]
 
 INPUT is a file, folder or glob of text lines (or, with ``--parquet``, a
 Parquet line table with ``source, line_no, value, loaded_at``).  OUTPUT must

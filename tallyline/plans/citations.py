@@ -226,6 +226,10 @@ def citing_ids_by_cited_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return citing_ids_by_cited(read_table(spark, tables_dir, CITATIONS))
 
 
+def quarantined_citation_lines_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantined_citation_lines(read_table(spark, tables_dir, CITATIONS))
+
+
 def approx_times_cited_quantiles_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_times_cited_quantiles(read_table(spark, tables_dir, CITATIONS))
 

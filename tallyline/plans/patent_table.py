@@ -165,6 +165,10 @@ def typed_patent_records_from(spark: SparkSession, tables_dir: str) -> DataFrame
     return typed_patent_records(read_table(spark, tables_dir, PATENTS))
 
 
+def quarantined_patent_lines_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantined_patent_lines(read_table(spark, tables_dir, PATENTS))
+
+
 def latest_patent_records_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_patent_records(read_table(spark, tables_dir, PATENTS))
 
