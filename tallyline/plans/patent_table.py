@@ -44,27 +44,26 @@ TABLE_COLUMNS = tuple(name for name, _ in PATENT_COLUMNS) + LINE_COLUMNS
 VALID_RECORD = csv.record_pattern(PATENT_COLUMNS, REQUIRED)
 
 
-def _typed_columns(raw: str = "_raw") -> list:
-    """The 13 typed columns from the raw (still quoted) fields; empty fields become NULL.
-
-    A valid integer field is digits with at most one pair of outer quotes, so
-    deleting quotes and casting is exact (an empty field casts to NULL).
-    Text fields are unquoted in full.  The fields come from the line as
-    delivered, so one trailing carriage return is removed from the last one.
-    The expressions are kept small so that the generated code stays within
-    the size the JVM compiles.
+# Spark's CSV parser with the double quote as both quote and escape character.
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+_TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in PATENT_COLUMNS)
+
+
+def _typed_columns(line: str = "_line") -> list:
+    """The 13 typed columns of a valid line; empty fields become NULL.
+
+    Only lines accepted by :data:`VALID_RECORD` reach this step, and on those
+    Spark's CSV parser splits and unquotes exactly as the grammar says, so
+    the fields are parsed natively and then cast.
     """
+    rec = F.from_csv(F.col(line), _TEXT_SCHEMA, CSV_OPTIONS)
     out = []
-    last = len(PATENT_COLUMNS) - 1
-    for pos, (name, kind) in enumerate(PATENT_COLUMNS):
-        field = F.get(F.col(raw), pos)
-        if pos == last:
-            field = csv.strip_one_cr(field)
+    for name, kind in PATENT_COLUMNS:
+        field = rec.getField(name)
         if kind == "string":
-            text = F.when((field != "") & (field != '""'), csv.unquote(field))
+            out.append(F.when(field != "", field).alias(name))
         else:
-            text = F.replace(field, F.lit('"'), F.lit("")).try_cast(kind)
-        out.append(text.alias(name))
+            out.append(field.try_cast(kind).alias(name))
     return out
 
 
@@ -79,16 +78,18 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``valid``, ``blank``, ``header`` or ``invalid``; ``reason``
     says why a line is invalid.  Validity is one anchored pattern over the
     whole line (quoting, field count, integer syntax and range), so it stays
-    inside generated code; the fields are split once for the typed columns.
+    inside generated code.  Valid lines are then parsed into typed columns;
+    the field split used for headers and reasons runs only on other lines.
     """
     line = csv.strip_one_cr("value")
     parsed = lines.select(*LINE_COLUMNS, "value", line.alias("_line"))
-    raw = csv.raw_fields("value")
+    raw = csv.raw_fields("_line")
     first = F.replace(F.get(raw, 0), F.lit('"'), F.lit(""))
     n_fields = F.size(raw)
+    valid = is_valid_record(F.col("value"))
     status = (
         F.when(F.col("_line") == "", F.lit("blank"))
-        .when(is_valid_record(F.col("value")), F.lit("valid"))
+        .when(valid, F.lit("valid"))
         .when(csv.is_well_formed("_line") & (first == HEADER_FIRST_FIELD), F.lit("header"))
         .otherwise(F.lit("invalid"))
     )
@@ -98,15 +99,28 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("bad or missing value"))
     )
     classified = parsed.select(
-        *LINE_COLUMNS, "value", raw.alias("_raw"), status.alias("status"), F.when(status == "invalid", reason).alias("reason")
+        *LINE_COLUMNS, "value", "_line", status.alias("status"), F.when(status == "invalid", reason).alias("reason")
+    )
+    return classified.select(
+        *_typed_valid(),
+        *LINE_COLUMNS,
+        "value",
+        "status",
+        "reason",
     )
-    return classified.select(*_typed_columns(), *LINE_COLUMNS, "value", "status", "reason")
+
+
+def _typed_valid() -> list:
+    """Typed columns that are NULL on lines whose status is not ``valid``."""
+    names = [name for name, _ in PATENT_COLUMNS]
+    return [F.when(F.col("status") == "valid", c).alias(n) for c, n in zip(_typed_columns(), names)]
 
 
 def typed_patent_records(lines: DataFrame) -> DataFrame:
     """The valid lines as typed patent rows, repeats included."""
+    line = csv.strip_one_cr("value")
     valid = lines.select(*LINE_COLUMNS, "value").where(is_valid_record(F.col("value")))
-    return valid.select(csv.raw_fields("value").alias("_raw"), *LINE_COLUMNS).select(*_typed_columns(), *LINE_COLUMNS)
+    return valid.select(line.alias("_line"), *LINE_COLUMNS).select(*_typed_columns(), *LINE_COLUMNS)
 
 
 def quarantined_patent_lines(lines: DataFrame) -> DataFrame:
