@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans import patents, tallies, words
+from tallyline.plans import citations, patents, tallies, words
 from tallyline.sources import write_lines
 
 
@@ -44,6 +44,13 @@ JOBS = {
     "log_histogram": (lambda s, d: tallies.log_histogram(d), ["label", "bar"]),
     "merged_tallies": (lambda s, d: tallies.merged_tallies(d).orderBy("k"), ["k", "weight"]),
     "riemann_sum": (lambda s, d: tallies.riemann_sum(d).coalesce(1), ["label", "total"]),
+    "ordered_group_sizes": (lambda s, d: patents.ordered_group_sizes(d), ["n", "group_key"]),
+    "times_cited_frequency": (lambda s, d: citations.times_cited_frequency(d).orderBy("k"), ["k", "weight"]),
+    "times_cited_histogram": (lambda s, d: citations.times_cited_histogram(d), ["label", "bar"]),
+    "citing_ids_by_cited": (
+        lambda s, d: citations.citing_ids_by_cited(d).orderBy("cited"),
+        ["cited", F.array_join(F.col("citing").cast("array<string>"), ",")],
+    ),
 }
 
 

@@ -58,6 +58,12 @@ def quarantined_citation_lines(lines: DataFrame) -> DataFrame:
     return classify_citation_lines(lines).where(F.col("status") == "invalid").select("source", "line_no", "value")
 
 
+def store_citations(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed citation table and the quarantine of malformed lines as Parquet."""
+    parse_citations(lines).write.mode("errorifexists").parquet(table_path)
+    quarantined_citation_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+
+
 def citation_pairs(lines: DataFrame) -> DataFrame:
     """Distinct ``citing, cited`` pairs.
 

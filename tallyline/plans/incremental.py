@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans import patents, words
+from tallyline.plans import patent_table, patents, words
 from tallyline.session import new_folder
 from tallyline.sources import read_table
 from tallyline.sources import versioned
@@ -81,6 +81,28 @@ def upsert_word_counts(
     return versioned.read_current(spark, store, "word STRING, n BIGINT")
 
 
+def upsert_patent_table(
+    spark: SparkSession, lines: DataFrame, store: str, sources_per_commit: int = 1, max_commits: int | None = None
+) -> DataFrame:
+    """Keep the current patent table by upserting each new delivery by patent_id.
+
+    Each commit merges the typed rows of its files with the stored table
+    under the latest-version rule, so files may be merged in any order and a
+    re-delivered file changes nothing.
+    """
+    todo = pending_sources(spark, lines, store)
+    made = 0
+    for start in range(0, len(todo), sources_per_commit):
+        if max_commits is not None and made >= max_commits:
+            break
+        chunk = todo[start : start + sources_per_commit]
+        delivery = patent_table.typed_patent_records(lines.where(F.col("source").isin(chunk)))
+        merged = patent_table.merge_latest(versioned.read_current(spark, store), delivery)
+        versioned.commit(spark, store, merged, sources=chunk)
+        made += 1
+    return versioned.read_current(spark, store)
+
+
 def rare_words_view(word_totals: DataFrame, limit: int = words.RARE_LIMIT) -> DataFrame:
     """The rare-word table derived from stored totals: words with n below ``limit``."""
     return word_totals.where(F.col("n") < limit)

@@ -175,6 +175,12 @@ def patents_by_assignee(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_typed_patents(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed patent table and the quarantine of invalid lines as Parquet."""
+    typed_patent_records(lines).write.mode("errorifexists").parquet(table_path)
+    quarantined_patent_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+
+
 def typed_patent_records_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_patent_records(read_table(spark, tables_dir, PATENTS))
 

@@ -217,6 +217,16 @@ def chained_ids_and_sizes(spark: SparkSession, lines: DataFrame, lists_path: str
     return sizes
 
 
+def store_patent_records(lines: DataFrame, records_path: str, rejected_path: str) -> None:
+    """Write accepted records and the quarantine of rejected lines as Parquet tables.
+
+    Both writes fail if their folder exists; together they hold every input
+    row exactly once.
+    """
+    parse_patent_records(lines).write.mode("errorifexists").parquet(records_path)
+    rejected_patent_lines(lines).write.mode("errorifexists").parquet(rejected_path)
+
+
 def write_group_lines(result: DataFrame, value: str, path: str) -> None:
     """Write ``group_key<TAB>value`` lines sorted bytewise by key."""
     write_lines(result.orderBy("group_key"), ["group_key", value], path)

@@ -45,3 +45,23 @@ def test_new_delivery_is_added(spark, scratch):
     assert sorted(rows(totals)) == sorted(rows(words.word_counts(table)))
     rare = incremental.rare_words_view(totals)
     assert sorted(rows(rare)) == sorted(rows(words.word_frequencies(table)))
+
+
+def test_patent_table_upserts_equal_one_pass(spark, scratch):
+    from tallyline.plans import patent_table
+
+    # Made-up deliveries: a later file re-delivers patent 1 with new claims.
+    line = '{pid},1990,1,,"US","CA",,1,{claims},1,1,1,t'
+    table = files_table(
+        spark,
+        {
+            "w01/a.csv": [line.format(pid=1, claims=1), line.format(pid=2, claims=1)],
+            "w02/b.csv": [line.format(pid=1, claims=5), "junk"],
+        },
+    )
+    store = f"{scratch}/patents"
+    current = incremental.upsert_patent_table(spark, table, store)
+    assert sorted(rows(current)) == sorted(rows(patent_table.latest_patent_records(table)))
+    assert {r["patent_id"]: r["claims"] for r in current.collect()} == {1: 5, 2: 1}
+    again = incremental.upsert_patent_table(spark, table.unionByName(table), store)
+    assert sorted(rows(again)) == sorted(rows(current))

@@ -47,3 +47,29 @@ def test_lines_keep_blank_lines(spark, scratch):
         fh.write("one\n\nthree\r\nfour\rfive")
     assert [r.value for r in read_lines(spark, path).collect()] == ["one", "", "three", "four", "five"]
     write_lines(read_lines(spark, path), ["value"], f"{scratch}/copy")
+
+
+def test_stored_tables_hold_every_row_once(spark, scratch):
+    from tallyline.plans import citations, patent_table
+
+    # Made-up patent and citation lines, some malformed.
+    lines = line_table(spark, ["1,1990,1,1988,US,CA,x", "short", "", '2,1990,1,,"US","CA",,1,1,1,1,1,t'])
+    patents.store_patent_records(lines, f"{scratch}/rec", f"{scratch}/rej")
+    assert spark.read.parquet(f"{scratch}/rec").count() + spark.read.parquet(f"{scratch}/rej").count() == 4
+    patent_table.store_typed_patents(lines, f"{scratch}/typed", f"{scratch}/q")
+    assert spark.read.parquet(f"{scratch}/typed").count() == 1
+    assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/q").collect()) == ["1,1990,1,1988,US,CA,x", "short"]
+    cites = line_table(spark, ['"CITING","CITED"', "1,2", "x"])
+    citations.store_citations(cites, f"{scratch}/cit", f"{scratch}/cq")
+    assert rows(spark.read.parquet(f"{scratch}/cit"), "citing", "cited") == [(1, 2)]
+    assert [r["value"] for r in spark.read.parquet(f"{scratch}/cq").collect()] == ["x"]
+
+
+def test_null_lines(spark):
+    from tallyline.plans import tallies
+
+    df = spark.createDataFrame([("s", 1, None, None), ("s", 2, "a a", None)], "source STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP")
+    assert rows(words.word_frequencies(df)) == [("a", 2)]
+    assert patents.group_sizes(df).count() == 0
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        tallies.riemann_sum(df).collect()
