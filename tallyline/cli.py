@@ -48,8 +48,10 @@ JOBS = {
     "times_cited_frequency": (lambda s, d: citations.times_cited_frequency(d).orderBy("k"), ["k", "weight"]),
     "times_cited_histogram": (lambda s, d: citations.times_cited_histogram(d), ["label", "bar"]),
     "citing_ids_by_cited": (
-        lambda s, d: citations.citing_ids_by_cited(d).orderBy("cited"),
-        ["cited", F.array_join(F.col("citing").cast("array<string>"), ",")],
+        lambda s, d: citations.citing_ids_by_cited(d)
+        .orderBy("cited")
+        .select("cited", F.array_join(F.col("citing").cast("array<string>"), ",").alias("citing")),
+        ["cited", "citing"],
     ),
 }
 
