@@ -24,10 +24,18 @@ LINE_TABLES = (
 LINE_SCHEMA = "source STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read table ``name`` from ``tables_dir/name.parquet``.
 
     Only the columns a plan uses are read, and filters on them are pushed
-    into the Parquet scan by Catalyst.
+    into the Parquet scan by Catalyst.  A scan that yields fewer partitions
+    than ``min_partitions`` (default: the session's default parallelism), as
+    one Parquet row group or one unsplittable file does, is spread
+    round-robin so that the line parsing that follows uses every core.  On
+    large inputs the scan already has more partitions and nothing changes.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
