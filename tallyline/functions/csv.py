@@ -1,4 +1,4 @@
-"""Quoted CSV lines, parsed with Spark's regex functions.
+"""Quoted CSV lines: the grammar as Java patterns.
 
 A line is split at commas outside double quotes.  A field that starts with a
 quote is quoted: it must end with a quote before the next comma, its outer
@@ -6,9 +6,12 @@ quotes are removed, and a doubled quote inside stands for one.  A field that
 does not start with a quote is taken as it is.  A quote left open makes the
 whole line malformed.
 
-The grammar is checked with one anchored pattern and the fields are then
-extracted with a second one.  Both use possessive loops over character
-classes so that long fields never make the Java regex engine recurse.
+Lines are checked against anchored patterns (well-formedness, or a whole
+typed record with field count and integer ranges); lines that pass can then
+be parsed by Spark's own CSV parser, which agrees with this grammar on them.
+:func:`raw_fields` splits any well-formed line for diagnostics.  Every
+pattern uses possessive loops over character classes, so long fields never
+make the Java regex engine recurse.
 """
 
 from __future__ import annotations
@@ -43,18 +46,6 @@ def raw_fields(c: str | Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Remove a quoted field's outer quotes and undouble inner quotes."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def csv_fields(c: str | Column) -> Column:
-    """The unquoted fields of a line, or NULL when the line is malformed."""
-    col = _col(c)
-    return F.when(is_well_formed(col), F.transform(raw_fields(col), unquote))
-
-
 def _at_most(bound: int) -> str:
     """Digits (leading zeros already consumed) of a value from 0 to ``bound``.
 

@@ -31,9 +31,3 @@ def parse_long(c: str | Column, what: str = "integer") -> Column:
     value = parse_long_or_null(col)
     message = F.concat(F.lit(f"not a 64-bit {what}: '"), F.coalesce(col, F.lit("NULL")), F.lit("'"))
     return F.when(value.isNotNull(), value).otherwise(F.raise_error(message))
-
-
-def parse_int_or_null(c: str | Column) -> Column:
-    """The 32-bit value of a strict integer field, or NULL if it is not one."""
-    col = _col(c)
-    return F.when(col.rlike(SIGNED_DIGITS), col.try_cast("int"))

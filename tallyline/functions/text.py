@@ -56,11 +56,6 @@ def token_pieces(c: str | Column) -> Column:
     return F.split(F.translate(_col(c), OTHER_DELIMITERS, " " * len(OTHER_DELIMITERS)), " ")
 
 
-def cleaned_words(c: str | Column) -> Column:
-    """The array of non-empty cleaned words of a text column."""
-    return F.filter(word_pieces(c), lambda w: w != "")
-
-
 def is_blank_text(c: str | Column) -> Column:
     """True when the text holds no token (empty or only delimiters)."""
     return F.translate(_col(c), " " + OTHER_DELIMITERS, "") == ""
