@@ -120,5 +120,5 @@ def connected_components(
         changed = hop.where(F.col("label") != F.col("old")).limit(1).count()
         label = hop.drop("old")
         if changed == 0:
-            break
-    return label.withColumnRenamed("label", "component")
+            return label.withColumnRenamed("label", "component")
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
