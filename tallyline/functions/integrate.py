@@ -21,7 +21,18 @@ def grid_point(i: str | Column, lo: float = 1.0, hi: float = 10.0, points: int =
     return (_col(i).cast("double") - 1.0) * (hi - lo) / float(points - 1) + lo
 
 
-def rectangle_area(x: str | Column, step: float) -> Column:
-    """``step / x``, the area under 1/x of one rectangle; +Infinity at ``x = 0``."""
+def reciprocal(x: Column) -> Column:
+    """``1 / x`` in double precision; +Infinity at ``x = 0`` (ANSI mode would raise)."""
+    return F.when(x == 0.0, F.lit(float("inf"))).otherwise(F.lit(1.0) / x)
+
+
+def rectangle_area(x: str | Column, step: float, f=None) -> Column:
+    """The area ``f(x) * step`` of one rectangle; ``f`` is a Column -> Column function.
+
+    Without ``f`` the integrand is 1/x, computed as ``step / x`` and
+    +Infinity at ``x = 0``.
+    """
     col = _col(x)
+    if f is not None:
+        return f(col) * F.lit(step)
     return F.when(col == 0.0, F.lit(float("inf"))).otherwise(F.lit(step) / col)

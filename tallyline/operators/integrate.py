@@ -14,6 +14,8 @@ def with_grid_point(
     return df.withColumn(out, ix.grid_point(col, lo, hi, points))
 
 
-def with_rectangle_area(df: DataFrame, col: str = "x", step: float = 9.0 / 9999, out: str = "area") -> DataFrame:
-    """Add ``step / col``, the area of one rectangle under 1/x."""
-    return df.withColumn(out, ix.rectangle_area(col, step))
+def with_rectangle_area(
+    df: DataFrame, col: str = "x", step: float = 9.0 / 9999, f=None, out: str = "area"
+) -> DataFrame:
+    """Add the area of one rectangle under ``f`` (default 1/x) at abscissa ``col``."""
+    return df.withColumn(out, ix.rectangle_area(col, step, f))

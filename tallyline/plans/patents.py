@@ -50,23 +50,34 @@ def rejected_patent_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def keyed_patents(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted lines as ``*keep, id, group_key``."""
-    return records.keyed_records(lines, "value", KEY_POSITIONS, keep)
+def keyed_patents(
+    lines: DataFrame, keep: tuple[str, ...] = (), positions: tuple[int, ...] = KEY_POSITIONS
+) -> DataFrame:
+    """Accepted lines as ``*keep, id, group_key``.
+
+    ``positions`` are 0-based fields after the id; the default (3, 4) is the
+    line's 5th and 6th field, country and state.  A line needs
+    ``max(positions) + 1`` fields after its id.
+    """
+    return records.keyed_records(lines, "value", positions, keep)
+
 
+def group_sizes(lines: DataFrame, positions: tuple[int, ...] = KEY_POSITIONS) -> DataFrame:
+    """``group_key, n``: accepted records per key, one shuffle of partial counts.
 
-def group_sizes(lines: DataFrame) -> DataFrame:
-    """``group_key, n``: accepted records per key, one shuffle of partial counts."""
-    return aggregate.count_by_key(keyed_patents(lines), "group_key")
+    Counting directly gives the same numbers as building the id lists and
+    counting their items, without materializing any list.
+    """
+    return aggregate.count_by_key(keyed_patents(lines, positions=positions), "group_key")
 
 
-def ids_by_group(lines: DataFrame) -> DataFrame:
+def ids_by_group(lines: DataFrame, positions: tuple[int, ...] = KEY_POSITIONS) -> DataFrame:
     """``group_key, ids``: every accepted id of each key, sorted bytewise, comma-joined.
 
     Each key is one row, as the index format requires; for keys too large
     for one row use :func:`sharded_ids_by_group`.
     """
-    return aggregate.collect_by_key(keyed_patents(lines), "group_key", "id", "ids")
+    return aggregate.collect_by_key(keyed_patents(lines, positions=positions), "group_key", "id", "ids")
 
 
 def sharded_ids_by_group(lines: DataFrame, shards: int = 16) -> DataFrame:

@@ -46,9 +46,12 @@ def riemann_sum(
     lo: float = 1.0,
     hi: float = 10.0,
     points: int = 10000,
+    f=None,
     label: str = RIEMANN_LABEL,
 ) -> DataFrame:
-    """``label, total``: one rectangle of width ``(hi-lo)/(points-1)`` under 1/x per row.
+    """``label, total``: one rectangle of width ``(hi-lo)/(points-1)`` under ``f`` per row.
+
+    ``f`` is a Column -> Column integrand; the default is 1/x.
 
     The index is the text before the first tab.  Indices outside the grid
     are not rejected and an index at x = 0 makes the total +Infinity.  With
@@ -57,7 +60,7 @@ def riemann_sum(
     """
     step = (hi - lo) / float(points - 1)
     i = numbers.parse_long(fx.before_first(col, "\t"), "sample index")
-    area = ix.rectangle_area(ix.grid_point(i, lo, hi, points), step)
+    area = ix.rectangle_area(ix.grid_point(i, lo, hi, points), step, f)
     return aggregate.labelled_total(sample_lines.select(area.alias("area")), "area", label)
 
 

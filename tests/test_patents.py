@@ -119,3 +119,11 @@ def test_delivery_audit(spark):
     table = table.unionByName(table.where("source = 'b.csv'"))
     got = sorted(rows(patents.delivery_audit(table).drop("loaded_at")))
     assert got == [("a.csv", 3, 3, 1, 1, 1), ("b.csv", 2, 1, 2, 0, 0)]
+
+
+def test_other_key_positions(spark):
+    table = line_table(spark, RECORDS)
+    by_year_day = dict(rows(patents.group_sizes(table, positions=(0, 1))))
+    assert by_year_day["19901"] == 3 and by_year_day["19923"] == 3
+    ids = dict(rows(patents.ids_by_group(table, positions=(0,))))
+    assert ids["1990"] == "101,102,102"

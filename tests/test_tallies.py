@@ -79,3 +79,20 @@ def test_riemann_sum_independent_of_partitioning(spark):
 def test_unparseable_index_fails(spark, bad):
     with pytest.raises((Py4JJavaError, PySparkException)):
         tallies.riemann_sum(line_table(spark, ["1", bad])).collect()
+
+
+def test_riemann_sum_with_other_integrand(spark):
+    from pyspark.sql import functions as F
+
+    table = line_table(spark, [str(i) for i in range(1, 10001)])
+    got = tallies.riemann_sum(table, f=lambda x: F.lit(1.0)).first()["total"]
+    assert got == pytest.approx(10000 * 9 / 9999, rel=1e-12)
+    squares = tallies.riemann_sum(table, lo=0.0, hi=1.0, points=10000, f=lambda x: x * x).first()["total"]
+    assert squares == pytest.approx(1 / 3, abs=1e-3)
+
+
+def test_histogram_totals_add_up_to_the_weights(spark):
+    table = line_table(spark, TALLY)
+    hist = tallies.log_histogram(table)
+    weights = sum(int(v.split("\t")[1]) for v in TALLY)
+    assert sum(r["total"] for r in hist.collect()) == weights
