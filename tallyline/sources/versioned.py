@@ -12,6 +12,10 @@ data is fully written, so a job stopped at any point leaves the table at its
 last commit; an abandoned attempt's folder is simply never referenced.
 Readers take the highest committed version.  Each merge writes a whole new
 version, so the cost of a commit grows with the table, not the history.
+
+An append-only table (a quarantine, for example) uses :func:`append`
+instead: each commit adds one data folder and the table is the union of all
+committed folders, so a commit costs only its own rows.
 """
 
 from __future__ import annotations
@@ -91,3 +95,25 @@ def commit(
     ).withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return version
+
+
+def append(spark: SparkSession, store: str, rows: DataFrame, batch_id: int | None = None) -> int:
+    """Add ``rows`` to an append-only table as one committed folder; returns the version."""
+    head = last_commit(spark, store)
+    version = 0 if head is None else head["version"] + 1
+    path = f"{store}/data/{version:010d}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame(
+        [(version, path, [], batch_id)], "version BIGINT, path STRING, sources ARRAY<STRING>, batch_id BIGINT"
+    ).withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    return version
+
+
+def read_appended(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """Every committed folder of an append-only table (empty with ``schema`` if none)."""
+    log = _commits(spark, store)
+    paths = [] if log is None else [r["path"] for r in log.orderBy("version").select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
