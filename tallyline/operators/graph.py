@@ -37,6 +37,7 @@ def rank_scores(
     tolerance: float = 1e-10,
     max_rounds: int = 500,
     rounds_per_check: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``vertex, rank``: PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -48,24 +49,39 @@ def rank_scores(
     On an acyclic graph ``y`` is exact after as many rounds as the longest
     path.
 
-    Each round reads the previous ``y`` once, so ``rounds_per_check`` rounds
-    run as one plan before ``y`` is checkpointed and compared with the last
-    checkpoint; rounds stop when no value moved by more than ``tolerance``
-    relative over those rounds.  Vertices are all ends of ``edges``;
-    repeated edges and self-loops should be removed by the caller.
+    The weighted edges are stored hash-partitioned by source and the vertex
+    state by vertex, into the same ``partitions`` (default: the session's
+    default parallelism), so a round joins edges with state without moving
+    either.  Only the per-target contributions are shuffled, after they are
+    summed per task, so a heavily cited vertex receives one row per task;
+    their totals (one row per vertex) then move to the state's partitions.  Each round reads the previous ``y`` once, so ``rounds_per_check``
+    rounds run as one plan before ``y`` is checkpointed and compared with the
+    last checkpoint; rounds stop when no value moved by more than
+    ``tolerance`` relative over those rounds.  Vertices are all ends of
+    ``edges``; repeated edges and self-loops should be removed by the caller.
     """
+    spark = edges.sparkSession
+    parts = partitions or spark.sparkContext.defaultParallelism
     e = _stored(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
     out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _stored(e.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")))
+    weighted = _stored(
+        e.join(out_degree, "src")
+        .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
+        .repartition(parts, "src")
+    )
     vertices = _stored(
-        e.select(F.col("src").alias("vertex")).union(e.select(F.col("dst").alias("vertex"))).distinct()
+        e.select(F.col("src").alias("vertex"))
+        .union(e.select(F.col("dst").alias("vertex")))
+        .distinct()
+        .repartition(parts, "vertex")
     )
 
     def step(y: DataFrame) -> DataFrame:
-        flow = weighted.join(y.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("w") * F.col("y")).alias("inflow")
+        contrib = weighted.join(y.withColumnRenamed("vertex", "src"), "src").select(
+            F.col("dst").alias("vertex"), (F.col("w") * F.col("y")).alias("c")
         )
-        return vertices.join(flow.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
+        flow = contrib.groupBy("vertex").agg(F.sum("c").alias("inflow")).repartition(parts, "vertex")
+        return vertices.join(flow, "vertex", "left").select(
             "vertex", (F.lit(1.0) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("y")
         )
 
