@@ -104,7 +104,7 @@ def rank_scores(
 
 
 def connected_components(
-    edges: DataFrame, a: str = "src", b: str = "dst", max_rounds: int = 200
+    edges: DataFrame, a: str = "src", b: str = "dst", max_rounds: int = 200, partitions: int | None = None
 ) -> DataFrame:
     """``vertex, component``: undirected connected components, each named by its smallest vertex.
 
@@ -114,15 +114,26 @@ def connected_components(
     distance a label travels per round.  Labels only decrease and stay inside
     the component, so when a round changes nothing every component carries
     its minimum.
+
+    Both directions of every edge are stored hash-partitioned by their
+    target and the labels by vertex, into the same ``partitions`` (default:
+    the session's default parallelism), so the edges never move: a round
+    shuffles only per-vertex minimums, combined per task first, and the
+    label lookups of the hop.
     """
+    spark = edges.sparkSession
+    parts = partitions or spark.sparkContext.defaultParallelism
     pairs = _stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")))
     e = pairs.where(F.col("u") != F.col("v"))
-    both = _stored(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    both = _stored(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().repartition(parts, "v"))
     vertices = pairs.select(F.col("u").alias("vertex")).union(pairs.select(F.col("v").alias("vertex"))).distinct()
-    label = _stored(vertices.withColumn("label", F.col("vertex")))
+    label = _stored(vertices.repartition(parts, "vertex").withColumn("label", F.col("vertex")))
     for _ in range(max_rounds):
-        seen = both.join(label.withColumnsRenamed({"vertex": "v", "label": "nl"}), "v").groupBy("u").agg(
-            F.min("nl").alias("m")
+        seen = (
+            both.join(label.withColumnsRenamed({"vertex": "v", "label": "nl"}), "v")
+            .groupBy("u")
+            .agg(F.min("nl").alias("m"))
+            .repartition(parts, "u")
         )
         step = label.join(seen.withColumnRenamed("u", "vertex"), "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("m", "label")).alias("label"), F.col("label").alias("old")
@@ -132,7 +143,7 @@ def connected_components(
             F.col("s.label") == F.col("lv"),
             "left",
         ).select("vertex", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        hop = _stored(hop)
+        hop = _stored(hop.repartition(parts, "vertex"))
         changed = hop.where(F.col("label") != F.col("old")).limit(1).count()
         label = hop.drop("old")
         if changed == 0:
