@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import csv
+from tallyline.plans import words
 from tallyline.sources import read_table
 
 PATENTS = "patent_lines"
@@ -181,6 +182,19 @@ def store_typed_patents(lines: DataFrame, table_path: str, quarantine_path: str)
     quarantined_patent_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
 
 
+def title_word_frequencies(lines: DataFrame, limit: int = words.RARE_LIMIT) -> DataFrame:
+    """``word, n``: the rare-word count applied to the titles of the valid typed records.
+
+    Repeated rows count again and NULL titles contribute nothing.
+    """
+    titles = typed_patent_records(lines).select(F.col("title").alias("value"))
+    return words.word_frequencies(titles, "value", limit)
+
+
+def title_word_frequencies_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_word_frequencies(read_table(spark, tables_dir, PATENTS))
+
+
 def typed_patent_records_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_patent_records(read_table(spark, tables_dir, PATENTS))
 
@@ -233,3 +247,11 @@ PATENTS_BY_ASSIGNEE_SQL = f"""
 SELECT assignee, count(*) AS patents, min(grant_year) AS first_year, max(grant_year) AS last_year
 FROM ({LATEST_PATENT_RECORDS_SQL}) WHERE assignee IS NOT NULL GROUP BY assignee
 """
+
+TITLE_WORD_FREQUENCIES_SQL = f"""
+SELECT word, count(*) AS n FROM (
+  SELECT regexp_replace(token, '[!-/:-@\\[-`{{-~]', '', 'g') AS word
+  FROM (SELECT unnest(regexp_extract_all(title, '[^ \\t\\n\\r\\f]+')) AS token FROM ({TYPED_PATENT_RECORDS_SQL})))
+WHERE word <> '' AND NOT regexp_full_match(word, '[0-9]{{8}}')
+GROUP BY word HAVING count(*) < 1000
+"""

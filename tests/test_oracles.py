@@ -34,6 +34,7 @@ CASES = {
     "typed_patent_records": (patent_table.typed_patent_records_from, patent_table.TYPED_PATENT_RECORDS_SQL, False),
     "latest_patent_records": (patent_table.latest_patent_records_from, patent_table.LATEST_PATENT_RECORDS_SQL, False),
     "patents_by_assignee": (patent_table.patents_by_assignee_from, patent_table.PATENTS_BY_ASSIGNEE_SQL, False),
+    "title_word_frequencies": (patent_table.title_word_frequencies_from, patent_table.TITLE_WORD_FREQUENCIES_SQL, False),
     "log_histogram": (tallies.log_histogram_from, tallies.LOG_HISTOGRAM_SQL, True),
     "merged_tallies": (tallies.merged_tallies_from, tallies.MERGED_TALLIES_SQL, False),
     "riemann_sum": (tallies.riemann_sum_from, tallies.RIEMANN_SUM_SQL, False),
