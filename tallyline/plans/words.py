@@ -125,18 +125,28 @@ def approx_distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.0
     return w.agg(F.approx_count_distinct("word", rsd).cast("double").alias("estimate"))
 
 
-def approx_frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value") -> DataFrame:
+def approx_frequent_words(
+    lines: DataFrame, share: float = 0.001, col: str = "value", max_items: int = 100_000
+) -> DataFrame:
     """``word, estimate``: words making up at least ``share`` of all word occurrences.
 
-    Counts are combined per task before the shuffle, so the exchange carries
-    at most one row per word per task; the total W enters as a scalar
-    subquery.  The counts reported are exact, which is within any error
-    bound a sketch would be allowed.
+    One pass with a frequent-items sketch (``approx_top_k``): each task keeps
+    at most ``max_items`` counters, only the sketches are merged, and the
+    total W is counted exactly in the same aggregation.  With 100,000
+    counters an estimate is within about 3.5e-5·W of the true count, so
+    reporting words whose estimate reaches ``0.95·share·W`` includes every
+    word of at least ``share·W``, excludes every word under ``0.9·share·W``,
+    and keeps every estimate within ``0.1·share·W``.
     """
-    counts = word_counts(lines, col)
-    total = counts.select(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
-        "word", F.col("n").cast("double").alias("estimate")
+    most = int(1.0 / (0.95 * share)) + 1
+    w = text.words(lines, col)
+    sketch = w.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(max_items)).alias("top"),
+    )
+    items = sketch.select("total", F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.lit(0.95 * share) * F.col("total")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("estimate")
     )
 
 
