@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions:
     large inputs the scan already has more partitions and nothing changes.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
-    return df
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a session without the RDD API (Spark Connect): leave the scan as it is
+    return df.repartition(wanted) if scanned < wanted else df
