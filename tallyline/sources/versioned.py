@@ -68,9 +68,16 @@ def committed_batch(spark: SparkSession, store: str, batch_id: int) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def read_current(spark: SparkSession, store: str, schema: str | None = None) -> DataFrame | None:
-    """The latest committed version, or None (an empty frame with ``schema`` if given)."""
-    head = last_commit(spark, store)
+_UNREAD = object()
+
+
+def read_current(spark: SparkSession, store: str, schema: str | None = None, head=_UNREAD) -> DataFrame | None:
+    """The latest committed version, or None (an empty frame with ``schema`` if given).
+
+    ``head`` is the newest commit row when the caller has already read it.
+    """
+    if head is _UNREAD:
+        head = last_commit(spark, store)
     if head is None:
         return spark.createDataFrame([], schema) if schema else None
     return spark.read.parquet(head["path"])
@@ -83,9 +90,14 @@ def commit(
     sources: list[str] = (),
     batch_id: int | None = None,
     partitions: int | None = None,
+    head=_UNREAD,
 ) -> int:
-    """Write ``rows`` as the next version and append its commit row; returns the version."""
-    head = last_commit(spark, store)
+    """Write ``rows`` as the next version and append its commit row; returns the version.
+
+    ``head`` is the newest commit row when the caller has already read it.
+    """
+    if head is _UNREAD:
+        head = last_commit(spark, store)
     version = 0 if head is None else head["version"] + 1
     path = f"{store}/data/{version:010d}-{uuid.uuid4().hex}"
     out = rows.repartition(partitions) if partitions else rows
