@@ -50,7 +50,10 @@ def merge_files(
     """Merge pending files' counts into the stored table; returns the commits made.
 
     ``contribution`` maps a file's lines to ``*keys, n``.  ``max_commits``
-    stops the run early, leaving the rest for a later run.
+    stops the run early, leaving the rest for a later run.  Each commit's
+    filter on ``source`` is pushed into the Parquet scan, so when lines are
+    stored file by file the row groups of other files are skipped by their
+    statistics instead of being read.
     """
     todo = pending_sources(spark, lines, store)
     made = 0
