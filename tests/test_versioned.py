@@ -1,0 +1,31 @@
+"""Versioned stored tables: commits, abandoned attempts and append-only tables."""
+
+from __future__ import annotations
+
+from tallyline.sources import versioned
+from tests.conftest import rows
+
+
+def test_versions_and_abandoned_attempts(spark, scratch):
+    store = f"{scratch}/t"
+    assert versioned.read_current(spark, store) is None
+    assert versioned.read_current(spark, store, "k STRING, n BIGINT").count() == 0
+    v0 = versioned.commit(spark, store, spark.createDataFrame([("a", 1)], "k STRING, n BIGINT"), sources=["f1"])
+    spark.createDataFrame([("x", 99)], "k STRING, n BIGINT").write.parquet(f"{store}/data/0000000001-abandoned")
+    head = versioned.last_commit(spark, store)
+    v1 = versioned.commit(
+        spark, store, spark.createDataFrame([("a", 2)], "k STRING, n BIGINT"), sources=["f2"], batch_id=7, head=head
+    )
+    assert (v0, v1) == (0, 1)
+    assert rows(versioned.read_current(spark, store)) == [("a", 2)]
+    assert sorted(r.source for r in versioned.merged_sources(spark, store).collect()) == ["f1", "f2"]
+    assert versioned.committed_batch(spark, store, 7) and not versioned.committed_batch(spark, store, 8)
+
+
+def test_append_only_table(spark, scratch):
+    store = f"{scratch}/q"
+    schema = "v STRING"
+    assert versioned.read_appended(spark, store, schema).count() == 0
+    versioned.append(spark, store, spark.createDataFrame([("a",)], schema), batch_id=0)
+    versioned.append(spark, store, spark.createDataFrame([("b",), ("c",)], schema), batch_id=1)
+    assert sorted(r.v for r in versioned.read_appended(spark, store, schema).collect()) == ["a", "b", "c"]
