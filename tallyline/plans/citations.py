@@ -89,8 +89,13 @@ def times_cited_frequency(lines: DataFrame) -> DataFrame:
 
 
 def times_cited_histogram(lines: DataFrame) -> DataFrame:
-    """Width-20 times-cited histogram with log-scaled bars, from raw citations."""
-    return log_histogram(times_cited_frequency(lines), "k", "weight")
+    """Width-20 times-cited histogram with log-scaled bars, from raw citations.
+
+    Binning each cited patent's count directly gives the same bucket totals
+    as binning the frequency table (a bucket's total is the number of cited
+    patents whose count falls in it), with one aggregation fewer.
+    """
+    return log_histogram(times_cited(lines), "n", None)
 
 
 def citations_made_histogram(lines: DataFrame) -> DataFrame:
