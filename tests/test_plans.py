@@ -57,3 +57,28 @@ def test_riemann_sum_shuffles_one_row_per_task(spark, folder):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_sum" in text
+
+
+def test_rank_rounds_leave_edges_in_place(spark, monkeypatch):
+    from tallyline.operators import graph
+
+    plans = []
+    stored = graph._stored
+
+    def spy(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(graph, "_stored", spy)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "src BIGINT, dst BIGINT")
+        graph.rank_scores(edges, max_rounds=1, rounds_per_check=1, partitions=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    round_plan = plans[-1]
+    exchanges = [line for line in round_plan.splitlines() if "Exchange" in line]
+    assert not any("hashpartitioning(src" in line for line in exchanges)
+    assert len(exchanges) == 2
