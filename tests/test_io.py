@@ -73,3 +73,18 @@ def test_null_lines(spark):
     assert patents.group_sizes(df).count() == 0
     with pytest.raises((Py4JJavaError, PySparkException)):
         tallies.riemann_sum(df).collect()
+
+
+def test_histogram_tally_total_and_index_writers(spark, scratch):
+    from tallyline.plans import citations, tallies
+
+    tally = line_table(spark, ["21\t4", "1\t90", "-19\t2", "1\t9"])
+    tallies.write_histogram(tallies.log_histogram(tally), f"{scratch}/h")
+    assert [r.value for r in read_lines(spark, f"{scratch}/h").collect()] == ["-19-0\t**", "1-20\t********", "21-40\t***"]
+    tallies.write_tallies(tallies.merged_tallies(tally), f"{scratch}/t")
+    assert [r.value for r in read_lines(spark, f"{scratch}/t").collect()] == ["-19\t2", "1\t99", "21\t4"]
+    tallies.write_total(tallies.riemann_sum(line_table(spark, ["1"])), f"{scratch}/s")
+    total = read_lines(spark, f"{scratch}/s").first().value.split("\t")
+    assert total[0] == "Riemann Sum:" and abs(float(total[1]) - 9 / 9999) < 1e-15
+    citations.write_citing_index(citations.citing_ids_by_cited(line_table(spark, ["3,2", "1,2", "1,5"])), f"{scratch}/c")
+    assert [r.value for r in read_lines(spark, f"{scratch}/c").collect()] == ["2\t1,3", "5\t1"]
