@@ -1,11 +1,8 @@
 """Iterative graph algorithms on edge DataFrames.
 
-Both algorithms keep one row per vertex as their state and join it with the
-edge table once per round.  A round reads the previous state twice, so the
-state is written with ``checkpoint()`` to the folder named by
-``spark.checkpoint.dir`` after every round: without that cut the plan would
-double in size each round.  The stored state also lets a round resume after
-executors are lost.
+The state of every round is written with ``checkpoint()`` to the folder named
+by ``spark.checkpoint.dir``: without that cut the plan would grow with each
+round.  The stored state also lets a round resume after executors are lost.
 """
 
 from __future__ import annotations
@@ -103,49 +100,39 @@ def rank_scores(
     return y.select("vertex", (F.col("y") / total).alias("rank"))
 
 
-def connected_components(
-    edges: DataFrame, a: str = "src", b: str = "dst", max_rounds: int = 200, partitions: int | None = None
-) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """``vertex, component``: undirected connected components, each named by its smallest vertex.
 
-    Labels start as the vertex itself.  Each round takes, for every vertex,
-    the smallest label among itself and its neighbours, then follows each
-    label one hop (``label := label(label)``), which roughly doubles the
-    distance a label travels per round.  Labels only decrease and stay inside
-    the component, so when a round changes nothing every component carries
-    its minimum.
-
-    Both directions of every edge are stored hash-partitioned by their
-    target and the labels by vertex, into the same ``partitions`` (default:
-    the session's default parallelism), so the edges never move: a round
-    shuffles only per-vertex minimums, combined per task first, and the
-    label lookups of the hop.
+    The edges are rewritten until every component is a star around its
+    smallest vertex.  A round has two steps.  The first links every larger
+    neighbour of a vertex to the smallest vertex among the vertex and its
+    neighbours.  The second links every smaller neighbour of a vertex, and
+    the vertex itself, to its smallest neighbour.  Both keep components
+    intact, never add edges in number, and need about log(n) rounds whatever
+    the shape of the graph; they stop when a round leaves the edges as they are.
+
+    Minimums are combined per task before they move, so neither a hub nor a
+    giant component is gathered in one task.  The edges meet them in plain
+    equi-joins, whose large partitions adaptive execution splits.  A vertex
+    that occurs only in a self-loop is a component of its own; null ends are
+    ignored.
     """
-    spark = edges.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    pairs = _stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")))
-    e = pairs.where(F.col("u") != F.col("v"))
-    both = _stored(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().repartition(parts, "v"))
-    vertices = pairs.select(F.col("u").alias("vertex")).union(pairs.select(F.col("v").alias("vertex"))).distinct()
-    label = _stored(vertices.repartition(parts, "vertex").withColumn("label", F.col("vertex")))
-    for _ in range(max_rounds):
-        seen = (
-            both.join(label.withColumnsRenamed({"vertex": "v", "label": "nl"}), "v")
-            .groupBy("u")
-            .agg(F.min("nl").alias("m"))
-            .repartition(parts, "u")
-        )
-        step = label.join(seen.withColumnRenamed("u", "vertex"), "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("m", "label")).alias("label"), F.col("label").alias("old")
-        )
-        hop = step.alias("s").join(
-            step.select(F.col("vertex").alias("lv"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("lv"),
-            "left",
-        ).select("vertex", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        hop = _stored(hop.repartition(parts, "vertex"))
-        changed = hop.where(F.col("label") != F.col("old")).limit(1).count()
-        label = hop.drop("old")
-        if changed == 0:
-            return label.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
+    pairs = _stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna())
+    e = _stored(pairs.where("u != v").select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct())
+    before = None
+    while (now := _fingerprint(e)) != before:
+        before = now
+        ends = e.select(F.col("lo").alias("at"), F.col("hi").alias("near")).union(e.select("hi", "lo"))
+        nearest = ends.groupBy("at").agg(F.min("near").alias("near")).select(F.col("at").alias("lo"), F.least("at", "near").alias("m"))
+        up = _stored(e.join(nearest, "lo").select("hi", F.col("m").alias("lo")).distinct())
+        least = up.groupBy("hi").agg(F.min("lo").alias("m"))
+        moved = up.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        e = _stored(moved.union(least).distinct())
+    vertices = pairs.select(F.col("u").alias("hi")).union(pairs.select("v")).distinct()
+    return vertices.join(e, "hi", "left").select(F.col("hi").alias("vertex"), F.coalesce("lo", "hi").alias("component"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free checksum of an edge set, to tell whether a round changed it."""
+    checksum = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), checksum).first())
