@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge DataFrames.
 
-The state of every round is written with ``checkpoint()`` to the folder named
-by ``spark.checkpoint.dir``: without that cut the plan would grow with each
+The state of every round is written to the folder named by
+``spark.checkpoint.dir``: without that cut the plan would grow with each
 round.  The stored state also lets a round resume after executors are lost.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.session import shared_root
+from tallyline.session import discard, new_folder, shared_root, written
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -117,17 +117,25 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     that occurs only in a self-loop is a component of its own; null ends are
     ignored.
     """
-    pairs = _stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna())
-    e = _stored(pairs.where("u != v").select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct())
+    spark, folders = edges.sparkSession, []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, "components"))
+        return written(df, folders[-1])
+
+    pairs = keep(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna())
+    e = keep(pairs.where("u != v").select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct())
     before = None
     while (now := _fingerprint(e)) != before:
         before = now
         ends = e.select(F.col("lo").alias("at"), F.col("hi").alias("near")).union(e.select("hi", "lo"))
         nearest = ends.groupBy("at").agg(F.min("near").alias("near")).select(F.col("at").alias("lo"), F.least("at", "near").alias("m"))
-        up = _stored(e.join(nearest, "lo").select("hi", F.col("m").alias("lo")).distinct())
+        up = keep(e.join(nearest, "lo").select("hi", F.col("m").alias("lo")).distinct())
         least = up.groupBy("hi").agg(F.min("lo").alias("m"))
         moved = up.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        e = _stored(moved.union(least).distinct())
+        e = keep(moved.union(least).distinct())
+        for _ in range(2):  # the edges of the round before, and the half-way ones
+            discard(spark, folders.pop(1))
     vertices = pairs.select(F.col("u").alias("hi")).union(pairs.select("v")).distinct()
     return vertices.join(e, "hi", "left").select(F.col("hi").alias("vertex"), F.coalesce("lo", "hi").alias("component"))
 
