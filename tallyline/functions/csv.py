@@ -3,12 +3,14 @@
 A line is split at commas outside double quotes.  A field that starts with a
 quote is quoted: it must end with a quote before the next comma, its outer
 quotes are removed, and a doubled quote inside stands for one.  A field that
-does not start with a quote is taken as it is.  A quote left open makes the
-whole line malformed.
+does not start with a quote is taken as it is, with any quotes in it; a comma
+between those does not split either.  A quote left open makes the whole line
+malformed.
 
 Lines are checked against anchored patterns (well-formedness, or a whole
 typed record with field count and integer ranges); lines that pass can then
-be parsed by Spark's own CSV parser, which agrees with this grammar on them.
+be parsed by Spark's own CSV parser, once :func:`standard_quoting` has quoted
+fields that only hold quotes.
 :func:`raw_fields` splits any well-formed line for diagnostics.  Every
 pattern uses possessive loops over character classes, so long fields never
 make the Java regex engine recurse.
@@ -20,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PLAIN = r'[^,"][^,]*+'
+_PLAIN = r'[^,"](?:[^,"]++|"[^"]*+")*+'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})?"
 WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf",({_QUOTED}|{_PLAIN}|)"
@@ -46,6 +48,15 @@ def raw_fields(c: str | Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
+def standard_quoting(c: str | Column) -> Column:
+    """A well-formed line with every field that holds quotes, but does not start with one, quoted as a whole."""
+    quoted = F.transform(
+        raw_fields(c),
+        lambda x: F.when(x.startswith('"') | ~x.contains('"'), x).otherwise(F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))),
+    )
+    return F.when(_col(c).rlike('(?:^|,)[^,"]+"'), F.array_join(quoted, ",")).otherwise(_col(c))
+
+
 def _at_most(bound: int) -> str:
     """Digits (leading zeros already consumed) of a value from 0 to ``bound``.
 

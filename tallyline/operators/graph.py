@@ -32,7 +32,6 @@ def rank_scores(
     dst: str = "dst",
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
     rounds_per_check: int = 4,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -48,7 +47,7 @@ def rank_scores(
 
     The weighted edges are stored hash-partitioned by source and the vertex
     state by vertex, into the same ``partitions`` (default: the session's
-    default parallelism), so a round joins edges with state without moving
+    shuffle partitions), so a round joins edges with state without moving
     either.  Only the per-target contributions are shuffled, after they are
     summed per task, so a heavily cited vertex receives one row per task;
     their totals (one row per vertex) then move to the state's partitions.  Each round reads the previous ``y`` once, so ``rounds_per_check``
@@ -58,7 +57,7 @@ def rank_scores(
     ``edges``; repeated edges and self-loops should be removed by the caller.
     """
     spark = edges.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = _stored(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
     out_degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = _stored(
@@ -83,12 +82,10 @@ def rank_scores(
         )
 
     y = _stored(vertices.withColumn("y", F.lit(1.0)))
-    done = 0
-    while done < max_rounds:
+    while True:
         nxt = y
-        for _ in range(min(rounds_per_check, max_rounds - done)):
+        for _ in range(rounds_per_check):
             nxt = step(nxt)
-            done += 1
         nxt = _stored(nxt)
         moved = nxt.join(y.withColumnRenamed("y", "prev"), "vertex").agg(
             F.max(F.abs(F.col("y") - F.col("prev")) / F.col("y"))

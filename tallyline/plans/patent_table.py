@@ -57,7 +57,7 @@ def _typed_columns(line: str = "_line") -> list:
     Spark's CSV parser splits and unquotes exactly as the grammar says, so
     the fields are parsed natively and then cast.
     """
-    rec = F.from_csv(F.col(line), _TEXT_SCHEMA, CSV_OPTIONS)
+    rec = F.from_csv(csv.standard_quoting(line), _TEXT_SCHEMA, CSV_OPTIONS)
     out = []
     for name, kind in PATENT_COLUMNS:
         field = rec.getField(name)
@@ -225,8 +225,8 @@ _TYPE_CHECKS = " AND ".join(
 TYPED_PATENT_RECORDS_SQL = f"""
 WITH l AS (SELECT source, line_no, loaded_at, regexp_replace(value, '\\r$', '') AS line FROM patent_lines),
 p AS (SELECT source, line_no, loaded_at, line,
-             regexp_full_match(line, '(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*)?(?:,(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*)?)*') AS ok,
-             list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,"][^,]*|)', 1),
+             regexp_full_match(line, '(?:"[^"]*(?:""[^"]*)*"|[^,"](?:[^,"]|"[^"]*")*)?(?:,(?:"[^"]*(?:""[^"]*)*"|[^,"](?:[^,"]|"[^"]*")*)?)*') AS ok,
+             list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,"](?:[^,"]|"[^"]*")*|)', 1),
                             lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
       FROM l)
 SELECT {_TYPED_COLUMNS},

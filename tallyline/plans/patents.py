@@ -11,14 +11,16 @@ form the key ``"COUNTRY""STATE"``.  Repeated rows count again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import fields as fx
 from tallyline.operators import aggregate, records
 from tallyline.operators.histogram import log_histogram
-from tallyline.sources import read_key_value, read_table, split_key_value, write_key_value, write_lines
-from tallyline.session import new_folder
+from tallyline.sources import read_key_value, read_lines, read_table, split_key_value, write_key_value, write_lines
+from tallyline.session import discard, exists, move, new_folder
 
 PATENTS = "patent_lines"
 INDEX = "index_lines"
@@ -210,22 +212,37 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
 def chained_ids_and_sizes(spark: SparkSession, lines: DataFrame, lists_path: str, sizes_path: str | None = None) -> DataFrame:
     """The two-stage job: store the id lists per key, then count items per key from them.
 
-    Stage one writes :func:`ids_by_group` as ``group_key<TAB>ids`` lines to
-    ``lists_path``; stage two reads those lines back and counts list items
-    per key with :func:`group_sizes_from_lists`, writing ``group_key<TAB>n``
-    to ``sizes_path`` when given.  Either write raises if its folder exists
-    or a stage fails, and nothing temporary is left behind: the lists are a
-    published output.
+    Stage one writes :func:`ids_by_group` as ``group_key<TAB>ids`` lines;
+    stage two reads those lines back, counts list items per key with
+    :func:`group_sizes_from_lists` and writes ``group_key<TAB>n`` when
+    ``sizes_path`` is given.  Both work in folders of their own beside the
+    outputs, which get their names when all is done.  If a stage fails,
+    those folders are deleted and the error is raised.  An output that
+    exists already is an error and stays as it is.
     """
-    write_key_value(ids_by_group(lines).orderBy("group_key"), "group_key", "ids", lists_path)
-    stored = read_key_value(spark, lists_path)
-    sizes = group_sizes_from_lists(stored.select(F.concat_ws("\t", "key", "value").alias("value")))
-    if sizes_path:
-        write_key_value(sizes.orderBy("group_key"), "group_key", "n", sizes_path)
-        return spark.read.text(sizes_path).transform(
-            lambda d: split_key_value(d, key="group_key", value="n")
-        ).select("group_key", F.col("n").cast("long"))
-    return sizes
+    targets = [path for path in (lists_path, sizes_path) if path]
+    for path in targets:
+        if exists(spark, path):
+            raise FileExistsError(path)
+    staged = [f"{path.rstrip('/')}.partial-{uuid.uuid4().hex}" for path in targets]
+    try:
+        write_key_value(ids_by_group(lines).orderBy("group_key"), "group_key", "ids", staged[0])
+        if sizes_path:
+            write_key_value(_sizes_of_lists(spark, staged[0]).orderBy("group_key"), "group_key", "n", staged[1])
+        for folder, path in zip(staged, targets):
+            move(spark, folder, path)
+    except BaseException:
+        for folder in staged:
+            discard(spark, folder)
+        raise
+    if not sizes_path:
+        return _sizes_of_lists(spark, lists_path)
+    sizes = read_key_value(spark, sizes_path, line_break="\n")
+    return sizes.select(F.col("key").alias("group_key"), F.col("value").cast("long").alias("n"))
+
+
+def _sizes_of_lists(spark: SparkSession, lists_path: str) -> DataFrame:
+    return group_sizes_from_lists(read_lines(spark, lists_path, "\n"))
 
 
 def store_patent_records(lines: DataFrame, records_path: str, rejected_path: str) -> None:

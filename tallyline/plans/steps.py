@@ -44,7 +44,7 @@ def write_key_value_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group sizes written as ``group_key<TAB>n`` text, read back as lines in order."""
     path = new_folder(spark, "written") + "/group-sizes"
     write_key_value(patents.group_sizes(_table(spark, tables_dir, patents.PATENTS)).orderBy("group_key"), "group_key", "n", path)
-    return read_lines(spark, path)
+    return read_lines(spark, path, "\n")
 
 
 # Projections, generators and filters ---------------------------------------

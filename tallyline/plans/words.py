@@ -9,7 +9,7 @@ compare as bytes.  Every input row counts, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import text as tx
@@ -80,39 +80,31 @@ def corpus_statistics(lines: DataFrame, col: str = "value", limit: int = RARE_LI
     """One-row profile: lines, empty lines, tokens, punctuation-only tokens,
     digit codes, words, vocabulary and rare-word count.
 
-    Three aggregations over the same scan: per line, per token (one exploded
-    pass that classifies each token), and per word for the vocabulary, which
-    is the only one that shuffles.  The token and vocabulary figures enter the
-    line profile as two scalar subqueries, each run once.
+    The corpus is tokenized once, into one count per cleaned token; all
+    figures about tokens and words are sums over those counts.  The line
+    figures come from a plain scan.
     """
     per_line = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(tx.is_blank_text(col), 1)).alias("empty_lines"),
     )
     pieces = lines.select(F.explode(tx.token_pieces(col)).alias("token")).where(F.col("token") != "")
-    cleaned = pieces.select(tx.strip_punctuation("token").alias("w"))
-    kinds = cleaned.agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.count(F.when(F.col("w") == "", 1)).alias("punctuation_only"),
-        F.count(F.when(tx.is_digit_code("w"), 1)).alias("codes"),
-    )
-    vocab = word_counts(lines, col).agg(
-        F.count(F.lit(1)).alias("vocabulary"),
-        F.count(F.when(F.col("n") < limit, 1)).alias("rare_words"),
-    )
-    k = kinds.select(F.struct("tokens", "punctuation_only", "codes")).scalar()
-    v = vocab.select(F.struct("vocabulary", "rare_words")).scalar()
-    tokens, punct, codes = k.getField("tokens"), k.getField("punctuation_only"), k.getField("codes")
-    return per_line.select(
-        F.col("lines").cast("long"),
-        F.col("empty_lines").cast("long"),
-        tokens.cast("long").alias("tokens"),
-        punct.cast("long").alias("punctuation_only"),
-        codes.cast("long").alias("codes"),
-        (tokens - punct - codes).cast("long").alias("words"),
-        v.getField("vocabulary").cast("long").alias("vocabulary"),
-        v.getField("rare_words").cast("long").alias("rare_words"),
+    counts = pieces.groupBy(tx.strip_punctuation("token").alias("w")).agg(F.count(F.lit(1)).alias("n"))
+    empty, code = F.col("w") == "", tx.is_digit_code("w")
+    word = ~empty & ~code
+
+    def total(kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0)).cast("long")
+
+    per_token = counts.agg(
+        total(F.lit(True)).alias("tokens"),
+        total(empty).alias("punctuation_only"),
+        total(code).alias("codes"),
+        total(word).alias("words"),
+        F.count(F.when(word, 1)).alias("vocabulary"),
+        F.count(F.when(word & (F.col("n") < limit), 1)).alias("rare_words"),
     )
+    return per_line.join(F.broadcast(per_token))
 
 
 def approx_distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.01) -> DataFrame:
@@ -126,23 +118,27 @@ def approx_distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.0
 
 
 def approx_frequent_words(
-    lines: DataFrame, share: float = 0.001, col: str = "value", max_items: int = 100_000
+    lines: DataFrame, share: float = 0.001, col: str = "value"
 ) -> DataFrame:
     """``word, estimate``: words making up at least ``share`` of all word occurrences.
 
     One pass with a frequent-items sketch (``approx_top_k``): each task keeps
-    at most ``max_items`` counters, only the sketches are merged, and the
-    total W is counted exactly in the same aggregation.  With 100,000
-    counters an estimate is within about 3.5e-5·W of the true count, so
+    at most ``100 / share`` counters, only the sketches are merged, and the
+    total W is counted exactly in the same aggregation.  With that
+    many an estimate is within about 0.035·share·W of the true count, so
     reporting words whose estimate reaches ``0.95·share·W`` includes every
     word of at least ``share·W``, excludes every word under ``0.9·share·W``,
-    and keeps every estimate within ``0.1·share·W``.
+    and keeps every estimate within ``0.1·share·W``.  Spark allows a million
+    counters, hence no share below 0.0001.
     """
+    counters = round(100 / share)
+    if counters > 1_000_000:
+        raise ValueError(f"share {share} is below 0.0001")
     most = int(1.0 / (0.95 * share)) + 1
     w = text.words(lines, col)
     sketch = w.agg(
         F.count(F.lit(1)).alias("total"),
-        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(max_items)).alias("top"),
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(counters)).alias("top"),
     )
     items = sketch.select("total", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.lit(0.95 * share) * F.col("total")).select(

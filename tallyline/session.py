@@ -45,10 +45,27 @@ def written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller made with :func:`new_folder` and needs no more."""
+def _path(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    files, path = _path(spark, folder)
+    return files.exists(path)
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    files, path = _path(spark, folder)
+    if exists(spark, target) or not files.rename(path, _path(spark, target)[1]):
+        raise FileExistsError(f"cannot move {folder} to {target}")
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself, under a name of its own, and needs no more."""
+    files, path = _path(spark, folder)
+    files.delete(path, True)
 
 
 def local_session(

@@ -28,16 +28,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions:
     """Read table ``name`` from ``tables_dir/name.parquet``.
 
     Only the columns a plan uses are read, and filters on them are pushed
-    into the Parquet scan by Catalyst.  A scan that yields fewer partitions
-    than ``min_partitions`` (default: the session's default parallelism), as
-    one Parquet row group or one unsplittable file does, is spread
-    round-robin so that the line parsing that follows uses every core.  On
-    large inputs the scan already has more partitions and nothing changes.
+    into the Parquet scan by Catalyst.  A caller that parses few large files
+    may ask for ``min_partitions``: the rows are then dealt out evenly.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a session without the RDD API (Spark Connect): leave the scan as it is
-    return df.repartition(wanted) if scanned < wanted else df
+    return df.repartition(min_partitions) if min_partitions else df

@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per line of a file, folder or glob."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+    """One ``value`` row per line of a file, folder or glob.
+
+    With ``line_break`` only that text ends a line.  Give LF for files that
+    :func:`write_lines` wrote, whose lines may end in a CR of their own.
+    """
+    return spark.read.text(path, lineSep=line_break)
 
 
 def split_key_value(
@@ -39,9 +43,9 @@ def split_key_value(
     return df.select(*keep, k.alias(key), v.alias(value))
 
 
-def read_key_value(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_key_value(spark: SparkSession, path: str, sep: str = "\t", line_break: str | None = None) -> DataFrame:
     """Read text lines and cut each at its first ``sep`` into ``key, value``."""
-    return split_key_value(read_lines(spark, path), sep=sep)
+    return split_key_value(read_lines(spark, path, line_break), sep=sep)
 
 
 def _text(c: str | Column) -> Column:

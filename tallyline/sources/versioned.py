@@ -62,10 +62,11 @@ def merged_sources(spark: SparkSession, store: str) -> DataFrame:
     return log.select(F.explode("sources").alias("source")).distinct()
 
 
-def committed_batch(spark: SparkSession, store: str, batch_id: int) -> bool:
-    """True when a streaming micro-batch was already committed."""
+def committed_batch(spark: SparkSession, store: str, batch_id: int, stream: str) -> bool:
+    """True when micro-batch ``batch_id`` of the stream with checkpoint folder ``stream`` was already appended."""
     log = _commits(spark, store)
-    return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    same = (F.col("batch_id") == batch_id) & F.array_contains("sources", stream)
+    return log is not None and log.where(same).limit(1).count() > 0
 
 
 _UNREAD = object()
@@ -109,14 +110,17 @@ def commit(
     return version
 
 
-def append(spark: SparkSession, store: str, rows: DataFrame, batch_id: int | None = None) -> int:
-    """Add ``rows`` to an append-only table as one committed folder; returns the version."""
+def append(spark: SparkSession, store: str, rows: DataFrame, batch_id: int | None = None, stream: str | None = None) -> int:
+    """Add ``rows`` to an append-only table as one committed folder; returns the version.
+
+    ``stream`` is the checkpoint folder of the stream that ``batch_id`` belongs to.
+    """
     head = last_commit(spark, store)
     version = 0 if head is None else head["version"] + 1
     path = f"{store}/data/{version:010d}-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(path)
     entry = spark.createDataFrame(
-        [(version, path, [], batch_id)], "version BIGINT, path STRING, sources ARRAY<STRING>, batch_id BIGINT"
+        [(version, path, [stream] if stream else [], batch_id)], "version BIGINT, path STRING, sources ARRAY<STRING>, batch_id BIGINT"
     ).withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return version

@@ -65,3 +65,12 @@ def test_patents_by_assignee(spark):
     c = '3,1990,1,,US,CA,,1,1,1,1,1,t'
     got = rows(patent_table.patents_by_assignee(line_table(spark, [a, b, c, b])))
     assert got == [(77, 2, 1970, 1980)]
+
+
+def test_quotes_inside_an_unquoted_field_hide_commas(spark):
+    # Made-up line: the country starts with a space, so its quotes belong to the value.
+    line = '10067170,1986,9849,1982, "Korea, South","",,3,7,123,4,41,"t, u"'
+    (got,) = patent_table.typed_patent_records(line_table(spark, [line])).collect()
+    assert got["country"] == ' "Korea, South"' and got["state"] is None
+    assert got["claims"] == 7 and got["class"] == "123" and got["title"] == "t, u"
+    assert patent_table.quarantined_patent_lines(line_table(spark, [line + ' "open'])).count() == 1

@@ -127,3 +127,25 @@ def test_other_key_positions(spark):
     assert by_year_day["19901"] == 3 and by_year_day["19923"] == 3
     ids = dict(rows(patents.ids_by_group(table, positions=(0,))))
     assert ids["1990"] == "101,102,102"
+
+
+def test_chained_job_keeps_carriage_returns_and_leaves_nothing_after_a_failure(spark, scratch, monkeypatch):
+    import os
+
+    import pytest
+
+    # Six fields, the last ending in a carriage return that is part of the key.
+    table = line_table(spark, ['1,1990,1,1988,"US","IL"\r', '2,1990,1,1988,"US","IL",x', '3,1990,1,1988,"US","IL"\r'])
+    sizes = patents.chained_ids_and_sizes(spark, table, f"{scratch}/ids", f"{scratch}/sizes")
+    assert sorted(rows(sizes)) == sorted(rows(patents.group_sizes(table)))
+    with pytest.raises(FileExistsError):
+        patents.chained_ids_and_sizes(spark, table, f"{scratch}/ids", f"{scratch}/other")
+    assert os.path.exists(f"{scratch}/ids") and not os.path.exists(f"{scratch}/other")
+
+    def fails(*_):
+        raise ValueError("second stage")
+
+    monkeypatch.setattr(patents, "group_sizes_from_lists", fails)
+    with pytest.raises(ValueError, match="second stage"):
+        patents.chained_ids_and_sizes(spark, table, f"{scratch}/ids2", f"{scratch}/sizes2")
+    assert sorted(os.listdir(scratch)) == ["ids", "sizes"]

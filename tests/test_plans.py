@@ -74,7 +74,7 @@ def test_rank_rounds_leave_edges_in_place(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "src BIGINT, dst BIGINT")
-        graph.rank_scores(edges, max_rounds=1, rounds_per_check=1, partitions=4)
+        graph.rank_scores(edges, tolerance=float("inf"), rounds_per_check=1, partitions=4)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

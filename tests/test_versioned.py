@@ -19,13 +19,14 @@ def test_versions_and_abandoned_attempts(spark, scratch):
     assert (v0, v1) == (0, 1)
     assert rows(versioned.read_current(spark, store)) == [("a", 2)]
     assert sorted(r.source for r in versioned.merged_sources(spark, store).collect()) == ["f1", "f2"]
-    assert versioned.committed_batch(spark, store, 7) and not versioned.committed_batch(spark, store, 8)
 
 
 def test_append_only_table(spark, scratch):
     store = f"{scratch}/q"
     schema = "v STRING"
     assert versioned.read_appended(spark, store, schema).count() == 0
-    versioned.append(spark, store, spark.createDataFrame([("a",)], schema), batch_id=0)
+    versioned.append(spark, store, spark.createDataFrame([("a",)], schema), batch_id=0, stream="s")
     versioned.append(spark, store, spark.createDataFrame([("b",), ("c",)], schema), batch_id=1)
     assert sorted(r.v for r in versioned.read_appended(spark, store, schema).collect()) == ["a", "b", "c"]
+    assert versioned.committed_batch(spark, store, 0, "s")
+    assert not versioned.committed_batch(spark, store, 1, "s") and not versioned.committed_batch(spark, store, 0, "other")
