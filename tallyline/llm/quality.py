@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,9 @@ BUCKETS = 1024  # hashed word shapes
 SAMPLE = 5_000  # documents that train the scorer; votes are counted over all
 BAD, NEITHER, GOOD = 0, 1, 2
 
-SMALL_LETTERS = regex.compile(r"[\p{Ll}\p{Lo}\p{Lt}\p{Lm}\p{M}]+")
-CAPITALS = regex.compile(r"\p{Lu}+")
-DIGITS = regex.compile(r"\p{N}+")
+# What makes a word's shape: patterns and what stands for them.
+SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lt}\p{Lm}\p{M}]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\p{N}+", "9"))
+ROWS = 2_000  # texts looked at together
 PLAIN_MARKS = frozenset("aA9.,;:'’-")
 
 # Each labeller's measure, and the values below and above which it votes; None: it never votes so.
@@ -48,15 +47,32 @@ BELIEF = {"bad": (0.35, 0.2, 0.45), "good": (0.02, 0.1, 0.88)}
 BELIEF_WEIGHT = 0.2
 
 
-def word_shape(word: str) -> str:
-    """A word with its small letters as one "a", a capital as "A", several as "AA", digits as "9", and other marks kept."""
-    core = word.rstrip(".,")
-    if core.isalpha():  # the usual word, without patterns
-        head = "AA" if len(core) > 1 and core.isupper() else "a" if core.islower() else "Aa" if core[1:].islower() else ""
-        if head:
-            return head + word[len(core) :]
-    shape = CAPITALS.sub(lambda m: "AA" if len(m[0]) > 1 else "A", SMALL_LETTERS.sub("a", word[:64]))
-    return DIGITS.sub("9", shape)
+class Words:
+    """The words of some texts: the document, identity, length and shape of each.
+
+    ``shapes`` lists the different shapes: small letters as one "a", a
+    capital as "A", several as "AA", digits as "9", and other marks kept.
+    """
+
+    def __init__(self, texts: pa.Array):
+        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = lists.flatten().dictionary_encode()
+        lengths, shapes = pc.utf8_length(words.dictionary), pc.utf8_slice_codeunits(words.dictionary, 0, 64)
+        for pattern, sign in SHAPE_RULES:
+            shapes = pc.replace_substring_regex(shapes, pattern, sign)
+        shapes = shapes.dictionary_encode()
+        self.texts, self.shapes = len(texts), shapes.dictionary.to_pylist()
+        codes = words.indices.to_numpy()
+        real = lengths.to_numpy()[codes] > 0
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        self.owner, self.word = owner[real], codes[real]
+        self.length, self.shape = lengths.to_numpy()[self.word], shapes.indices.to_numpy()[self.word]
+        self.count = np.bincount(self.owner, minlength=len(texts))
+        self.repeated = np.r_[False, (self.word[1:] == self.word[:-1]) & (self.owner[1:] == self.owner[:-1])][: len(self.word)]
+
+    def mean(self, values: np.ndarray) -> np.ndarray:
+        """The mean over the words of each text."""
+        return np.bincount(self.owner, weights=values, minlength=self.texts) / np.maximum(self.count, 1)
 
 
 @lru_cache(maxsize=100_000)
@@ -75,36 +91,18 @@ def shape_bucket(shape: str) -> int:
     return xxhash.xxh3_64_intdigest(shape.encode()) % (BUCKETS - 1)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """For every word its document and its place in the list of different words."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = lists.flatten().dictionary_encode()
-    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    codes, names = words.indices.to_numpy(), words.dictionary.to_pylist()
-    real = np.array([bool(w) for w in names], dtype=bool)[codes] if len(codes) else np.zeros(0, dtype=bool)
-    return owner[real], codes[real], names
-
-
-def repeats(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Whether each word is the same as the one before it in its document."""
-    return np.r_[False, (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])][: len(codes)]
-
-
-def vote_patterns(texts: pa.Array) -> np.ndarray:
+def vote_patterns(words: Words) -> np.ndarray:
     """The labellers' votes on each text, as the digits of a number to base three; -1 without words."""
-    owner, codes, names = split_words(texts)
-    count = np.bincount(owner, minlength=len(texts))
-    traits = np.array([(*shape_traits(word_shape(w)), len(w)) for w in names], dtype=float).reshape(-1, 5)
-    sums = [np.bincount(owner, weights=traits[codes, i], minlength=len(texts)) for i in range(5)]
-    kinds = np.bincount(np.unique(owner * len(names) + codes) // max(1, len(names)), minlength=len(texts))
+    traits = np.array([shape_traits(x) for x in words.shapes], dtype=float).reshape(-1, 4)
+    different = np.unique(words.owner * (words.word.max(initial=0) + 1) + words.word) // (words.word.max(initial=0) + 1)
     # Long texts repeat words anyway: variety counts different words against those of a text of up to 500.
-    again = np.bincount(owner, weights=repeats(owner, codes), minlength=len(texts))
-    measures = [*(s / np.maximum(count, 1) for s in [*sums, again]), kinds / np.clip(count, 1, 500)]
-    pattern = np.zeros(len(texts), dtype=np.int64)
+    variety = np.bincount(different, minlength=words.texts) / np.clip(words.count, 1, 500)
+    measures = [*(words.mean(traits[words.shape, i]) for i in range(4)), words.mean(words.length), words.mean(words.repeated), variety]
+    pattern = np.zeros(words.texts, dtype=np.int64)
     for value, ranges in zip(measures, LABELLERS.values(), strict=True):
         good, bad = (within(value, *ranges[side]) for side in ("good", "bad"))
         pattern = 3 * pattern + np.where(bad, BAD, np.where(good, GOOD, NEITHER))
-    return np.where(count > 0, pattern, -1)
+    return np.where(words.count > 0, pattern, -1)
 
 
 def within(value: np.ndarray, low: float | None, high: float | None) -> np.ndarray:
@@ -136,13 +134,22 @@ def posterior_labels(patterns: np.ndarray, times: np.ndarray, rounds: int = 50)
     return share[1]
 
 
-def shape_shares(texts: pa.Array) -> np.ndarray:
-    """The share of each hashed word shape among the words of each text."""
-    owner, codes, names = split_words(texts)
-    buckets = np.array([shape_bucket(word_shape(w)) for w in names], dtype=np.int64)
-    places = np.where(repeats(owner, codes), BUCKETS - 1, buckets[codes])  # a repeated word has a shape of its own
-    table = np.bincount(owner * BUCKETS + places, minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS)
-    return table / np.maximum(table.sum(axis=1, keepdims=True), 1)
+def word_buckets(words: Words) -> np.ndarray:
+    """The hashed shape of each word.  A repeated word has a bucket of its own, the last."""
+    buckets = np.array([shape_bucket(x) for x in words.shapes], dtype=np.int64)
+    return np.where(words.repeated, BUCKETS - 1, buckets[words.shape])
+
+
+def shape_shares(words: Words) -> np.ndarray:
+    """The share of each bucket among the words of each text."""
+    table = np.bincount(words.owner * BUCKETS + word_buckets(words), minlength=words.texts * BUCKETS).reshape(-1, BUCKETS)
+    return table / np.maximum(words.count, 1)[:, None]
+
+
+def in_parts(texts: pd.Series) -> Iterator[Words]:
+    """The words of the texts, some rows at a time, so that memory does not follow the batch."""
+    column = pa.array(texts, pa.string())
+    return (Words(column.slice(i, ROWS)) for i in range(0, len(column), ROWS))
 
 
 def fit_scorer(shares: np.ndarray, labels: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
@@ -165,7 +172,7 @@ def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarr
 
     @F.pandas_udf("long")
     def voted(texts: pd.Series) -> pd.Series:
-        return pd.Series(vote_patterns(pa.array(texts, pa.string())))
+        return pd.Series(np.concatenate([np.empty(0, np.int64), *map(vote_patterns, in_parts(texts))]))
 
     texts = documents.select(F.col(text_col).cast("string").alias("text"))
     counts = texts.groupBy(voted("text").alias("pattern")).count().where("pattern >= 0").toPandas()  # at most 3 ** labellers rows
@@ -178,7 +185,7 @@ def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarr
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
-                part = batch.column("text").slice(i, 500)
+                part = Words(batch.column("text").slice(i, 500))
                 shares = shape_shares(part).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array(vote_patterns(part)), pa.array([x.tobytes() for x in shares], pa.binary())], ["pattern", "shares"])
 
@@ -200,12 +207,11 @@ def score_quality(documents: DataFrame, text_col: str = "text", least: float = 0
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        owner, codes, names = split_words(pa.array(texts, pa.string()))
-        worth = weights[[shape_bucket(word_shape(w)) for w in names]][codes] if len(codes) else np.zeros(0)
-        worth = np.where(repeats(owner, codes), weights[-1], worth)
-        count = np.bincount(owner, minlength=len(texts))
-        mean = np.bincount(owner, weights=worth, minlength=len(texts)) / np.maximum(count, 1)
-        return pd.Series(np.where(count > 0, 1 / (1 + np.exp(-(mean + bias))), 0.0))
+        scores = [np.empty(0)]
+        for words in in_parts(texts):
+            worth = words.mean(weights[word_buckets(words)]) + bias
+            scores.append(np.where(words.count > 0, 1 / (1 + np.exp(-worth)), 0.0))
+        return pd.Series(np.concatenate(scores))
 
     found = documents.select(*carried(documents, "quality", "is_good"), scored(F.col(text_col).cast("string")).alias("quality"))
     return found.withColumn("is_good", F.col("quality") >= least)

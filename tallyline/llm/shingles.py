@@ -9,6 +9,8 @@ import xxhash
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
+ROWS = 1_000  # texts cut into words together: bounds the memory
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of MurmurHash3)."""
@@ -33,6 +35,8 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
 
     A text with fewer words has its whole sequence as one shingle; one without words has none.
     """
+    if len(texts) > ROWS:
+        return [s for i in range(0, len(texts), ROWS) for s in shingle_sets(texts.slice(i, ROWS), size)]
     words, starts = word_hashes(texts)
     total = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for i in range(size):
