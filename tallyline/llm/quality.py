@@ -26,7 +26,7 @@ BAD, NEITHER, GOOD = 0, 1, 2
 
 # What makes a word's shape: patterns and what stands for them.
 SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lt}\p{Lm}\p{M}]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\p{N}+", "9"))
-ROWS = 2_000  # texts looked at together
+ROWS = 500  # texts looked at together
 PLAIN_MARKS = frozenset("aA9.,;:'’-")
 
 # Each labeller's measure, and the values below and above which it votes; None: it never votes so.
@@ -146,10 +146,9 @@ def shape_shares(words: Words) -> np.ndarray:
     return table / np.maximum(words.count, 1)[:, None]
 
 
-def in_parts(texts: pd.Series) -> Iterator[Words]:
+def in_parts(texts: pa.Array) -> Iterator[Words]:
     """The words of the texts, some rows at a time, so that memory does not follow the batch."""
-    column = pa.array(texts, pa.string())
-    return (Words(column.slice(i, ROWS)) for i in range(0, len(column), ROWS))
+    return (Words(texts.slice(i, ROWS)) for i in range(0, len(texts), ROWS))
 
 
 def fit_scorer(shares: np.ndarray, labels: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
@@ -170,9 +169,9 @@ def fit_scorer(shares: np.ndarray, labels: np.ndarray, rounds: int = 300) -> tup
 def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarray, float]:
     """Weights and bias of the scorer for a collection of documents."""
 
-    @F.pandas_udf("long")
-    def voted(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([np.empty(0, np.int64), *map(vote_patterns, in_parts(texts))]))
+    @F.arrow_udf("long")
+    def voted(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, np.int64), *map(vote_patterns, in_parts(texts))]))
 
     texts = documents.select(F.col(text_col).cast("string").alias("text"))
     counts = texts.groupBy(voted("text").alias("pattern")).count().where("pattern >= 0").toPandas()  # at most 3 ** labellers rows
@@ -205,13 +204,13 @@ def score_quality(documents: DataFrame, text_col: str = "text", least: float = 0
     """
     weights, bias = train_scorer(documents, text_col)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
         for words in in_parts(texts):
             worth = words.mean(weights[word_buckets(words)]) + bias
             scores.append(np.where(words.count > 0, 1 / (1 + np.exp(-worth)), 0.0))
-        return pd.Series(np.concatenate(scores))
+        return pa.array(np.concatenate(scores))
 
     found = documents.select(*carried(documents, "quality", "is_good"), scored(F.col(text_col).cast("string")).alias("quality"))
     return found.withColumn("is_good", F.col("quality") >= least)
