@@ -15,6 +15,16 @@ from tallyline.llm.tables import read
 from tallyline.session import new_folder, written
 
 
+def _batches_of(spark: SparkSession, rows: int) -> None:
+    """Hand documents to Python so many at a time.
+
+    Documents have no greatest length, so small batches keep the memory of
+    Python workers low.  The search for near-duplicates learns from each
+    batch which shingles are frequent and wants large ones.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def _resized(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars`` brought up to date, where they have it."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -22,27 +32,32 @@ def _resized(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
+    _batches_of(spark, 1_000)
     return quality.score_quality(docs).where("is_good").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that ten or more documents share out of all of them."""
+    _batches_of(spark, 1_000)
     cleaned = line_dedup.drop_shared_lines(docs).withColumn("text", F.col("clean_text"))
     return _resized(cleaned.select(*docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _batches_of(spark, 10_000)
     return jaccard_join.distinct_documents(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind."""
+    _batches_of(spark, 1_000)
     return _resized(personal_data.redact(docs).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the tokens of all documents into sequences of equal length."""
+    _batches_of(spark, 1_000)
     return packing.pack_documents(docs)
 
 
