@@ -68,3 +68,9 @@ def test_query_matches_duckdb(spark, tables, name):
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns)
     assert same_rows(got, want, ordered), name
+
+
+@pytest.mark.parametrize("name", ["typed_patent_records", "latest_patent_records", "dangling_citations", "citation_lag"])
+def test_rare_patent_lines_of_the_larger_tables(spark, data_root, name):
+    """Some rare forms of patent lines occur only in the larger tables."""
+    test_query_matches_duckdb(spark, (f"{data_root}/sf0.1", connect(f"{data_root}/sf0.1")), name)
