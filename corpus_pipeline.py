@@ -37,10 +37,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that ten or more documents share out of all of them."""
+    """Take lines that ten or more documents share out of all but the first of them.
+
+    Copies of which nothing is left are left out: another document has their lines.
+    """
     _batches_of(spark, 1_000)
-    cleaned = line_dedup.drop_shared_lines(docs).withColumn("text", F.col("clean_text"))
-    return _resized(cleaned.select(*docs.columns))
+    cleaned = line_dedup.drop_shared_lines(docs, keep_first=True)
+    left = cleaned.where((F.col("n_dropped") == 0) | F.col("clean_text").rlike(r"\S"))
+    return _resized(left.withColumn("text", F.col("clean_text")).select(*docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def line_hashes(documents: DataFrame, min_length: int = 1) -> DataFrame:
 def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False) -> DataFrame:
     """``doc, pos`` of the lines to drop: those whose key is in at least ``min_documents`` documents.
 
-    With ``keep_first`` the first line of each such key (by document, then
-    position) stays.
+    With ``keep_first`` the first document of each such key keeps all its
+    lines of that key, so that a text whose lines repeat stays whole.
     """
     shared_root(lines.sparkSession)
     key = ["h1", "h2"]
@@ -69,11 +69,10 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
     )
     totals = (
         dealt.join(F.broadcast(edges), key)
-        .groupBy(*key, "doc")
-        .agg(F.min("pos").alias("pos"))
+        .select(*key, "doc")
+        .distinct()
         .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc", "pos")).alias("start"))
-        .select(*key, "docs", F.col("start.doc").alias("doc0"), F.col("start.pos").alias("pos0"))
+        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("doc0"))
     )
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +98,7 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool = False)
         docs = np.where(edge, np.bincount(run[new_doc], minlength=run[-1] + 1)[run] if len(run) else 0, table["docs"].fill_null(0).to_numpy())
         gone = docs >= min_documents
         if keep_first:
-            start = (doc == table["doc0"].fill_null(0).to_numpy()) & (pos == table["pos0"].fill_null(-1).to_numpy())
-            gone &= ~np.where(edge, new_key, start)
+            gone &= doc != np.where(edge, doc[new_key][run], table["doc0"].fill_null(0).to_numpy())
         return pa.RecordBatch.from_arrays([pa.array(doc[gone]), pa.array(pos[gone])], ["doc", "pos"])
 
     return dealt.join(F.broadcast(totals), key, "left").mapInArrow(stream, "doc long, pos int")
@@ -159,6 +157,7 @@ def drop_shared_lines(
 
         return pd.DataFrame(map(kept_lines, text, keep), columns=["clean_text", "n_lines", "n_dropped"])
 
+    clean = clean.asNondeterministic()  # else a filter on the result would clean each text twice
     joined = keyed.join(bitmaps, "_line_doc", "left").withColumn("_line_clean", clean(F.col(text_col), F.col("_line_keep")))
     return joined.select(*carried(documents, "clean_text", "n_lines", "n_dropped"), "_line_clean.*")
 

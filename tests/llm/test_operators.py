@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tallyline.llm import byte_bpe, jaccard_join, lattice_dedup, licenses, line_dedup, packing, personal_data, pivot_index, quality, transcripts
 from tests.conftest import rows
 
@@ -115,6 +116,19 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.group_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_of_many_copies(spark):
+    rng = random.Random(4)
+    copied = ["\n".join([*(" ".join(some_words(rng, 9)) for _ in range(n)), "refrain", "", "refrain"]) for n in (1, 8, 30)]
+    own = [" ".join(some_words(rng, 40)) for _ in range(20)]
+    docs = spark.createDataFrame(enumerate(copied * 14 + own), "doc_id BIGINT, text STRING")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_each):
+        docs = stage(spark, docs, "")
+    texts = [r["text"] for r in docs.collect()]
+    lines = Counter(line for text in texts for line in text.split("\n") if line)
+    assert len(texts) == 23 and set(own) < set(texts)
+    assert lines.pop("refrain") == 2 and set(lines) == {x for t in copied + own for x in t.split("\n")} - {"", "refrain"} and set(lines.values()) == {1}
+
+
 def test_personal_data_patterns_and_model(spark):
     texts = ["mail a.b@c.example.org, or 10.0.0.1.", "call +1 (269) 555-3296 4524132264652876 now", "version 4.0 of 1999", 'token = "0cab398dc11d1a2a11dc6572c8df8bd228c864f3"', *ODD]
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
