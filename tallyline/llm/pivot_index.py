@@ -1,11 +1,14 @@
-"""Approximate nearest neighbours with a permutation index.
+"""Nearest neighbours with a permutation index.
 
 A vector is represented by its nearest pivots in order of distance.  Vectors
 that see the pivots in a similar order are close.  The index rows are dealt
 into blocks, and each block posts its vectors in one inverted file per pivot,
 with the pivot's place in their order.  A query adds up, over the files of
 its own pivots, how far the places differ (the footrule distance), and the
-closest share of each block is ranked again by true distance.
+closest share of each block is ranked again by true distance.  The neighbours
+found so far set a reach.  By the triangle inequality, a row whose distance to
+a pivot differs from the query's by more than that is no neighbour; all other
+rows get their true distance too, so that none is missed.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,9 @@ from tallyline.llm.tables import read
 
 PIVOTS = 256
 PLACES = 48  # pivots that represent a vector
-RERANKED = 0.2  # share of a block whose true distance is taken
+RERANKED = 0.2  # share of a block whose true distance is taken first
+BOUNDS = 8  # nearest pivots that may rule out the other rows
+ROUNDING = 1e-5  # error of distances to pivots, as a share of the longest vector
 BLOCK_ROWS = 10_000
 BLOCK_QUERIES = 1_000
 
@@ -41,37 +46,74 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
     return chosen
 
 
-def pivot_orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The nearest pivots of each vector, nearest first."""
-    distance = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :PLACES]
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """One row per vector: its distance to each pivot."""
+    squares = (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
+    return np.sqrt(np.maximum(squares, 0))
+
+
+def distinct_rows(rows: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different rows, and for each where its ids start in a list of ids and how many it has: the ``most`` smallest."""
+    different, which = np.unique(rows, axis=0, return_inverse=True)
+    order = np.lexsort((ids, which.ravel()))
+    which = which.ravel()[order]
+    first = np.arange(len(which)) - np.searchsorted(which, which) < most
+    return different, np.searchsorted(which[first], np.arange(len(different) + 1)), ids[order][first]
 
 
 def search_block(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, pivots: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the ids and distances of its ``k`` nearest rows among those of similar pivot order."""
-    orders = pivot_orders(rows, pivots)
+    """For each query the ids and distances of its ``k`` nearest rows."""
+    # Copies have one entry: a group of them, however large, takes no places from other rows.
+    rows, id_starts, ids = distinct_rows(rows, ids, k + 1)
+    to_pivots = pivot_distances(rows, pivots)
+    orders = np.argsort(to_pivots, axis=1, kind="stable")[:, :PLACES]
+    to_pivots = np.ascontiguousarray(to_pivots.T)
     width = orders.shape[1]
     by_pivot = np.argsort(orders.ravel(), kind="stable")
     starts = np.searchsorted(orders.ravel()[by_pivot], np.arange(len(pivots) + 1))
     posted, places = by_pivot // width, by_pivot % width
     wanted = min(len(rows), max(k + 1, int(np.ceil(RERANKED * len(rows)))))
-    for query, order, me in zip(queries, pivot_orders(queries, pivots), own, strict=True):
+    slack = ROUNDING * np.sqrt(max((x**2).sum(axis=1).max() for x in (rows, queries, pivots)))
+
+    def true_distance(some: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(((rows[some] - query) ** 2).sum(axis=1))
+
+    def nearest(some: np.ndarray, distance: np.ndarray, me: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(some) > k + 1:  # so many rows have k ids besides the query's own; more rows only if they tie
+            close = distance <= np.partition(distance, k)[k]
+            some, distance = some[close], distance[close]
+        found = np.concatenate([ids[id_starts[i] : id_starts[i + 1]] for i in some])
+        distance = np.repeat(distance, id_starts[some + 1] - id_starts[some])
+        found, distance = found[found != me], distance[found != me]
+        best = np.lexsort((found, distance))[:k]
+        return found[best], distance[best]
+
+    for query, from_pivots, me in zip(queries, pivot_distances(queries, pivots), own, strict=True):
+        order = np.argsort(from_pivots, kind="stable")[:PLACES]
         # A pivot that only one of the two has counts as if it came right after the last place.
         gain = np.zeros(len(rows), dtype=np.int64)
         for place, pivot in enumerate(order.tolist()):
             file = slice(starts[pivot], starts[pivot + 1])
             gain[posted[file]] += 2 * width - place - places[file] - np.abs(places[file] - place)
         near = np.argpartition(-gain, wanted - 1)[:wanted]
-        near = near[ids[near] != me]
-        distance = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[near], distance))[:k]
-        yield ids[near][best], distance[best]
+        distance = true_distance(near, query)
+        found, score = nearest(near, distance, me)
+        # A row within reach of the query is about as far from every pivot as the query is.
+        reach = score[-1] + slack if len(found) == k else np.inf
+        left = np.ones(len(rows), dtype=bool)
+        left[near] = False
+        for pivot in order[:BOUNDS]:
+            left &= np.abs(to_pivots[pivot] - from_pivots[pivot]) <= reach
+        if left.any():
+            more = np.flatnonzero(left)
+            found, score = nearest(np.r_[near, more], np.r_[distance, true_distance(more, query)], me)
+        yield found, score
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query the ``k`` nearest other vectors found, by Euclidean distance.
+    """``query_id, rank, vec_id, score``: for each query its ``k`` nearest other vectors by Euclidean distance.
 
     Ties go to the smaller id.  Rows that are null, zero, hold null or
     non-finite components or have another length than the pivots take no part,

@@ -200,6 +200,19 @@ def test_nearest_neighbours_recall(spark):
     assert len(found) == 40 and right / (10 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0, 1e-3, 0.02])
+def test_nearest_neighbours_in_a_large_group_of_copies(spread):
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(3000, 32))
+    matrix[::3] = matrix[0] + spread * rng.normal(size=(1000, 32))
+    ids, asked = rng.permutation(3000), np.arange(0, 3000, 50)
+    found = pivot_index.search_block(matrix[asked], matrix, ids, ids[asked], matrix[1:200:3], 10)
+    for i, (near, _) in zip(asked, found, strict=True):
+        distance = np.sqrt(((matrix - matrix[i]) ** 2).sum(axis=1))
+        order = np.lexsort((ids, distance))
+        assert near.tolist() == ids[order[order != i][:10]].tolist()
+
+
 def test_roles_of_unseen_transcripts(spark):
     rng, marks = random.Random(8), [("User: ", "Assistant: "), ("[human] ", "[ai] ")]
     told = []
