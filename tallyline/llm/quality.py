@@ -26,6 +26,7 @@ BAD, NEITHER, GOOD = 0, 1, 2
 
 # What makes a word's shape: patterns and what stands for them.
 SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lt}\p{Lm}\p{M}]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\p{N}+", "9"))
+PIECE = 64  # longer words count as several
 ROWS = 500  # texts looked at together
 PLAIN_MARKS = frozenset("aA9.,;:'’-")
 
@@ -52,12 +53,18 @@ class Words:
 
     ``shapes`` lists the different shapes: small letters as one "a", a
     capital as "A", several as "AA", digits as "9", and other marks kept.
+    Long words, such as text without white space, are cut into pieces that
+    count as words of their own.
     """
 
     def __init__(self, texts: pa.Array):
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        lengths, shapes = pc.utf8_length(words.dictionary), pc.utf8_slice_codeunits(words.dictionary, 0, 64)
+        if (pc.max(pc.utf8_length(words.dictionary)).as_py() or 0) > PIECE:
+            lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, f"([^ \\t-\\r]{{{PIECE}}})", r"\1 "))
+            words = lists.flatten().dictionary_encode()
+        lengths, shapes = pc.utf8_length(words.dictionary), words.dictionary
         for pattern, sign in SHAPE_RULES:
             shapes = pc.replace_substring_regex(shapes, pattern, sign)
         shapes = shapes.dictionary_encode()

@@ -11,6 +11,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -163,6 +164,12 @@ def test_quality_separates_clean_from_broken_text(spark):
     assert not got[200] and quality.score_quality(documents(spark, good).limit(0)).count() == 0
 
 
+def test_quality_looks_at_all_of_a_long_word():
+    good, bad = "".join(some_words(random.Random(1), 40)), "#|~" * 60
+    alone, both, spaced = quality.shape_shares(quality.Words(pa.array([good[:64], good[:64] + bad, f"{good[:64]}  {bad[:64]}\v{bad[64:128]} {bad[128:]} "])))
+    assert (alone != both).any() and (both == spaced).all()
+
+
 def vectors(spark, seed=2):
     rng = np.random.default_rng(seed)
     centres = rng.normal(size=(6, 64))
