@@ -173,6 +173,11 @@ def fit_scorer(shares: np.ndarray, labels: np.ndarray, rounds: int = 300) -> tup
     return full, bias
 
 
+def sample_of(texts: DataFrame, share: float) -> DataFrame:
+    """About a ``share`` of the rows of ``text``, chosen by hash."""
+    return texts.where(F.xxhash64("text") < F.lit(int(share * 2**64) - 2**63)) if share < 1 else texts
+
+
 def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarray, float]:
     """Weights and bias of the scorer for a collection of documents."""
 
@@ -185,8 +190,7 @@ def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarr
     if counts.empty:
         return np.zeros(BUCKETS), 0.0
     good = pd.Series(posterior_labels(counts["pattern"].to_numpy(), counts["count"].to_numpy()), index=counts["pattern"])
-    share = SAMPLE / counts["count"].sum()
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))) if share < 1 else texts
+    share = SAMPLE / int(counts["count"].sum())
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,9 +199,15 @@ def train_scorer(documents: DataFrame, text_col: str = "text") -> tuple[np.ndarr
                 shares = shape_shares(part).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array(vote_patterns(part)), pa.array([x.tobytes() for x in shares], pa.binary())], ["pattern", "shares"])
 
-    rows = chosen.mapInArrow(sampled, "pattern long, shares binary").where("pattern >= 0").limit(2 * SAMPLE).toPandas()
+    def sample(share: float) -> pd.DataFrame:
+        return sample_of(texts, share).mapInArrow(sampled, "pattern long, shares binary").where("pattern >= 0").limit(2 * SAMPLE).toPandas()
+
+    rows = sample(share)
+    while rows.empty and share < 1:  # few different texts, each in many copies
+        share *= 16
+        rows = sample(share)
     if rows.empty:
-        return np.zeros(BUCKETS), 0.0
+        raise RuntimeError("no document with words is left to train on: the documents changed while they were read")
     shares = np.frombuffer(b"".join(rows["shares"]), dtype=np.float32).reshape(-1, BUCKETS)
     return fit_scorer(shares, good[rows["pattern"]].to_numpy())
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyline.llm import byte_bpe, jaccard_join, lattice_dedup, licenses, line_dedup, packing, personal_data, pivot_index, quality, transcripts
@@ -170,6 +171,14 @@ def test_quality_looks_at_all_of_a_long_word():
     assert (alone != both).any() and (both == spaced).all()
 
 
+def test_quality_sample_is_never_empty(spark, monkeypatch):
+    numbers = spark.range(20_000_000).select(F.col("id").cast("string").alias("text"))
+    assert 0 < quality.sample_of(numbers, 5e-7).count() < 40
+    monkeypatch.setattr(quality, "SAMPLE", 1)
+    copies = documents(spark, ["Some words of a text that is there many times."] * 500)
+    assert quality.train_scorer(copies)[0].any()
+
+
 def vectors(spark, seed=2):
     rng = np.random.default_rng(seed)
     centres = rng.normal(size=(6, 64))
