@@ -132,7 +132,7 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
         moved = up.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         e = keep(moved.union(least).distinct())
         for _ in range(2):  # the edges of the round before, and the half-way ones
-            discard(spark, folders.pop(1))
+            discard(folders.pop(1))
     vertices = pairs.select(F.col("u").alias("hi")).union(pairs.select("v")).distinct()
     return vertices.join(e, "hi", "left").select(F.col("hi").alias("vertex"), F.coalesce("lo", "hi").alias("component"))
 

@@ -222,7 +222,7 @@ def chained_ids_and_sizes(spark: SparkSession, lines: DataFrame, lists_path: str
     """
     targets = [path for path in (lists_path, sizes_path) if path]
     for path in targets:
-        if exists(spark, path):
+        if exists(path):
             raise FileExistsError(path)
     staged = [f"{path.rstrip('/')}.partial-{uuid.uuid4().hex}" for path in targets]
     try:
@@ -230,10 +230,10 @@ def chained_ids_and_sizes(spark: SparkSession, lines: DataFrame, lists_path: str
         if sizes_path:
             write_key_value(_sizes_of_lists(spark, staged[0]).orderBy("group_key"), "group_key", "n", staged[1])
         for folder, path in zip(staged, targets):
-            move(spark, folder, path)
+            move(folder, path)
     except BaseException:
         for folder in staged:
-            discard(spark, folder)
+            discard(folder)
         raise
     if not sizes_path:
         return _sizes_of_lists(spark, lists_path)

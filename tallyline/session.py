@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,27 +46,33 @@ def written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _path(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``folder``, a path or a URI of a scheme that Arrow knows, and its path there."""
+    scheme, _, path = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return (fs.LocalFileSystem(), folder) if "://" not in folder else fs.FileSystem.from_uri(folder)
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    files, path = _path(spark, folder)
-    return files.exists(path)
+def exists(folder: str) -> bool:
+    files, path = file_system(folder)
+    return files.get_file_info(path).type != fs.FileType.NotFound
 
 
-def move(spark: SparkSession, folder: str, target: str) -> None:
+def move(folder: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
-    files, path = _path(spark, folder)
-    if exists(spark, target) or not files.rename(path, _path(spark, target)[1]):
+    if exists(target):
         raise FileExistsError(f"cannot move {folder} to {target}")
+    files, path = file_system(folder)
+    destination = file_system(target)[1]
+    files.create_dir(destination.rstrip("/").rpartition("/")[0] or "/")
+    files.move(path, destination)
 
 
-def discard(spark: SparkSession, folder: str) -> None:
+def discard(folder: str) -> None:
     """Delete a folder that the caller made itself, under a name of its own, and needs no more."""
-    files, path = _path(spark, folder)
-    files.delete(path, True)
+    files, path = file_system(folder)
+    files.delete_dir(path)
 
 
 def local_session(
