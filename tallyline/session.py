@@ -71,8 +71,9 @@ def move(folder: str, target: str) -> None:
 
 def discard(folder: str) -> None:
     """Delete a folder that the caller made itself, under a name of its own, and needs no more."""
-    files, path = file_system(folder)
-    files.delete_dir(path)
+    if exists(folder):
+        files, path = file_system(folder)
+        files.delete_dir(path)
 
 
 def local_session(
