@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import csv
+from tallyline.operators import aggregate, text
 from tallyline.plans import words
 from tallyline.sources import read_table
 
@@ -191,6 +192,26 @@ def title_word_frequencies(lines: DataFrame, limit: int = words.RARE_LIMIT) -> D
     return words.word_frequencies(titles, "value", limit)
 
 
+def class_title_words(lines: DataFrame) -> DataFrame:
+    """``class, word, n, n_classes, weight``: words that set the titles of one class apart.
+
+    Titles are those of the current table.  ``n`` occurrences weigh
+    ``ln(N / n_classes)`` each, N being the number of classes with a word, so
+    a word of every class weighs nothing.  Titles are cut into words once;
+    the number of classes comes from the counts, which hold one row per
+    class for the most common word.
+    """
+    titles = latest_patent_records(lines).where(F.col("class").isNotNull())
+    counts = aggregate.count_by_key(text.words(titles, "title", keep=("class",)), ["class", "word"])
+    classes = counts.select(F.count_distinct("class")).scalar()
+    counted = counts.withColumn("n_classes", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    return counted.withColumn("weight", F.col("n") * F.log(classes / F.col("n_classes")))
+
+
+def class_title_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return class_title_words(read_table(spark, tables_dir, PATENTS))
+
+
 def title_word_frequencies_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_word_frequencies(read_table(spark, tables_dir, PATENTS))
 
@@ -255,3 +276,12 @@ SELECT word, count(*) AS n FROM (
 WHERE word <> '' AND NOT regexp_full_match(word, '[0-9]{{8}}')
 GROUP BY word HAVING count(*) < 1000
 """
+
+CLASS_TITLE_WORDS_SQL = f"""
+WITH w AS (
+  SELECT class, regexp_replace(token, '[!-/:-@\\[-`{{-~]', '', 'g') AS word
+  FROM (SELECT class, unnest(regexp_extract_all(title, '[^ \\t\\n\\r\\f]+')) AS token FROM ({LATEST_PATENT_RECORDS_SQL}) WHERE class IS NOT NULL)),
+c AS (SELECT class, word, count(*) AS n FROM w WHERE word <> '' AND NOT regexp_full_match(word, '[0-9]{{8}}') GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY word) AS n_classes,
+       n * ln((SELECT count(DISTINCT class) FROM c) / count(*) OVER (PARTITION BY word)) AS weight FROM c
+"""

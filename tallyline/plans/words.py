@@ -107,6 +107,27 @@ def corpus_statistics(lines: DataFrame, col: str = "value", limit: int = RARE_LI
     return per_line.join(F.broadcast(per_token))
 
 
+def word_collocations(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``first_word, second_word, n, lift``: which cleaned words follow each other within a line.
+
+    Dropped tokens are passed over, so the words around them follow each
+    other; overlapping pairs all count.  ``lift`` is how much more often the
+    pair occurs than its words' frequencies as first and second word suggest.
+    Both frequencies are sums over the counted pairs, so the lines are read
+    and cut into words once.
+    """
+    kept = F.filter(tx.word_pieces(col), lambda w: (w != "") & ~tx.is_digit_code(w))
+    in_order = lines.select(kept.alias("w")).where(F.size("w") > 1)
+    followed = in_order.select(F.explode(F.arrays_zip(F.col("w").alias("first"), F.slice("w", 2, F.size("w")).alias("second"))).alias("p"))
+    pairs = followed.select(F.col("p.first").alias("first_word"), F.col("p.second").alias("second_word")).where("second_word is not null")
+    counts = aggregate.count_by_key(pairs, ["first_word", "second_word"])
+    firsts = counts.groupBy("first_word").agg(F.sum("n").cast("double").alias("f"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").cast("double").alias("s"))
+    total = counts.select(F.sum("n").cast("double")).scalar()
+    lift = F.col("n") * total / (F.col("f") * F.col("s"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 def approx_distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.01) -> DataFrame:
     """``estimate``: HyperLogLog++ estimate of the number of distinct cleaned words.
 
@@ -210,6 +231,10 @@ def corpus_statistics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_statistics(read_table(spark, tables_dir, CORPUS))
 
 
+def word_collocations_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_collocations(read_table(spark, tables_dir, CORPUS))
+
+
 def approx_distinct_words_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_words(read_table(spark, tables_dir, CORPUS))
 
@@ -280,6 +305,14 @@ SELECT word, list_sort(list(DISTINCT source)) AS sources, count(DISTINCT source)
 FROM ({CLEANED_WORDS_SQL}) WHERE NOT regexp_full_match(word, '[0-9]{{8}}') GROUP BY word
 """
 
+WORD_COLLOCATIONS_SQL = r"""
+WITH l AS (SELECT list_filter(list_transform(regexp_extract_all(value, '[^ \t\n\r\f]+'), lambda t: regexp_replace(t, '[!-/:-@\[-`{-~]', '', 'g')),
+                              lambda w: w <> '' AND NOT regexp_full_match(w, '[0-9]{8}')) AS w FROM corpus_lines),
+p AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM l WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*) AS n FROM p GROUP BY ALL)
+SELECT *, n * (sum(n) OVER ())::DOUBLE / ((sum(n) OVER (PARTITION BY first_word))::DOUBLE * sum(n) OVER (PARTITION BY second_word)) AS lift FROM c
+"""
+
 # Parsed word-count lines: first and second whitespace-separated tokens.
 COUNT_PAIRS_SQL = r"""
 SELECT CAST(toks[2] AS BIGINT) AS n, toks[1] AS word

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyline.plans import citations, patent_table, patents, tallies, words
+from tallyline.plans import citation_measures, citations, patent_table, patents, tallies, words
 from tests.oracle import connect, same_rows
 
 # (query over the tables, DuckDB statement, whether row order is part of the result)
@@ -50,6 +50,11 @@ CASES = {
     "group_citation_flows": (citations.group_citation_flows_from, citations.GROUP_CITATION_FLOWS_SQL, False),
     "citation_lag": (citations.citation_lag_from, citations.CITATION_LAG_SQL, False),
     "most_cited_patents": (citations.most_cited_patents_from, citations.MOST_CITED_PATENTS_SQL, True),
+    "word_collocations": (words.word_collocations_from, words.WORD_COLLOCATIONS_SQL, False),
+    "class_title_words": (patent_table.class_title_words_from, patent_table.CLASS_TITLE_WORDS_SQL, False),
+    "co_cited_patents": (citation_measures.co_cited_patents_from, citation_measures.CO_CITED_PATENTS_SQL, False),
+    "patent_citation_measures": (citation_measures.patent_citation_measures_from, citation_measures.PATENT_CITATION_MEASURES_SQL, False),
+    "relative_citation_impact": (citation_measures.relative_citation_impact_from, citation_measures.RELATIVE_CITATION_IMPACT_SQL, False),
     "times_cited_by_grant_year": (citations.times_cited_by_grant_year_from, citations.TIMES_CITED_BY_GRANT_YEAR_SQL, False),
 }
 
