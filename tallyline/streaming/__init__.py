@@ -1,10 +1,8 @@
 """Structured Streaming versions of the jobs.
 
 Delivered files land in a folder as Parquet line tables (``source, line_no,
-value, loaded_at``).  Each job reads that folder as a stream, keeps its
-running aggregate in Spark's checkpointed state store, and publishes after
-every micro-batch through ``foreachBatch`` into a versioned stored table
-(:mod:`tallyline.sources.versioned`).  A batch id that was already
-committed is skipped, so a batch replayed after a failure is never counted
-twice.
+value, loaded_at``).  Each job reads that folder as a stream and keeps running
+totals, or rows that wait for a match, in Spark's checkpointed state.  What a
+micro-batch changes becomes one partition of a stored Parquet table, which is
+replaced if the batch is repeated after a failure, so nothing counts twice.
 """

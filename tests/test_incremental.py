@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tallyline.plans import incremental, patents, words
-from tallyline.sources import versioned
+from tallyline.sources.parts import read_parts, write_parts
 from tests.conftest import files_table, rows
 
 FILES = {
@@ -20,7 +20,7 @@ def test_upsert_equals_batch_and_skips_merged_files(spark, scratch):
     store = f"{scratch}/store"
     first = incremental.upsert_group_sizes(spark, table, store)
     assert sorted(rows(first)) == sorted(rows(patents.group_sizes(table)))
-    assert incremental.merge_files(spark, table, store, patents.group_sizes, ["group_key"]) == 0
+    assert incremental.pending_files(table, read_parts(spark, store, "n BIGINT, source STRING")).count() == 0
     again = incremental.upsert_group_sizes(spark, table, store)
     assert sorted(rows(again)) == sorted(rows(first))
 
@@ -28,11 +28,10 @@ def test_upsert_equals_batch_and_skips_merged_files(spark, scratch):
 def test_stop_and_resume_counts_every_file_once(spark, scratch):
     table = files_table(spark, FILES)
     store = f"{scratch}/store"
-    incremental.upsert_group_sizes(spark, table, store, max_commits=1)
-    assert versioned.last_commit(spark, store)["sources"] == ["w01/a.csv"]
-    # an attempt that wrote data but stopped before committing is never read
-    orphan = patents.group_sizes(table).withColumn("n", F.col("n") * 100)
-    orphan.write.parquet(f"{store}/data/9999999999-abandoned")
+    first = incremental.upsert_group_sizes(spark, table, store, max_files=1)
+    assert rows(first) == [("USCA", 2)]
+    # a run that stopped after writing one more file
+    incremental.upsert_group_sizes(spark, table.where("source = 'w03/c.csv'"), store)
     done = incremental.upsert_group_sizes(spark, table, store)
     assert sorted(rows(done)) == sorted(rows(patents.group_sizes(table)))
 
@@ -41,7 +40,7 @@ def test_new_delivery_is_added(spark, scratch):
     table = files_table(spark, FILES)
     store = f"{scratch}/store"
     incremental.upsert_word_counts(spark, table.where("source != 'w03/c.csv'"), store)
-    totals = incremental.upsert_word_counts(spark, table, store, sources_per_commit=2)
+    totals = incremental.upsert_word_counts(spark, table, store)
     assert sorted(rows(totals)) == sorted(rows(words.word_counts(table)))
     rare = incremental.rare_words_view(totals)
     assert sorted(rows(rare)) == sorted(rows(words.word_frequencies(table)))
@@ -65,3 +64,17 @@ def test_patent_table_upserts_equal_one_pass(spark, scratch):
     assert {r["patent_id"]: r["claims"] for r in current.collect()} == {1: 5, 2: 1}
     again = incremental.upsert_patent_table(spark, table.unionByName(table), store)
     assert sorted(rows(again)) == sorted(rows(current))
+
+
+def test_a_partition_written_again_replaces_only_itself(spark, scratch):
+    schema = "n BIGINT, source STRING"
+    assert read_parts(spark, f"{scratch}/t", schema).count() == 0
+    write_parts(spark.createDataFrame([(1, "a/1"), (2, "a/1"), (3, "007")], schema), f"{scratch}/t", "source")
+    write_parts(spark.createDataFrame([(4, "a/1")], schema), f"{scratch}/t", "source")
+    assert sorted(rows(read_parts(spark, f"{scratch}/t", schema))) == [(3, "007"), (4, "a/1")]
+
+
+def test_files_without_records_are_merged_too(spark, scratch):
+    table = files_table(spark, {"w00/none.csv": ["bad", ""], **FILES})
+    incremental.upsert_group_sizes(spark, table, f"{scratch}/s")
+    assert incremental.pending_files(table, read_parts(spark, f"{scratch}/s", "n BIGINT, source STRING")).count() == 0
