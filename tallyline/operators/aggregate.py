@@ -55,9 +55,23 @@ def sum_by_key(df: DataFrame, key: str, col: str, out: str = "total") -> DataFra
     return df.groupBy(key).agg(F.sum(F.col(col).cast("long")).alias(out))
 
 
+def order_free_sum(col: str | Column) -> Column:
+    """The sum of a double column, the same to the last bit however its rows are split and ordered.
+
+    Doubles round at every addition, decimals do not.  Each value is taken to
+    20 decimal places; values from 10^15 on, infinities and NaN are added as
+    doubles.  NULLs are skipped, and a sum over nothing is NULL.
+    """
+    value = F.col(col) if isinstance(col, str) else col
+    usual = F.abs(value) < 1e15
+    exact = F.sum(F.when(usual, value).cast("decimal(38,20)")).cast("double")
+    rest = F.sum(F.when(~usual, value))
+    return F.when(exact.isNull(), rest).when(rest.isNull(), exact).otherwise(exact + rest)
+
+
 def labelled_total(df: DataFrame, col: str, label: str = "Riemann Sum:") -> DataFrame:
-    """One ``label, total`` row summing ``col``; no row at all for empty input."""
-    return df.groupBy(F.lit(label).alias("label")).agg(F.sum(col).alias("total"))
+    """One ``label, total`` row summing ``col`` in any order; no row at all for empty input."""
+    return df.groupBy(F.lit(label).alias("label")).agg(order_free_sum(col).alias("total"))
 
 
 def sort_by_count(df: DataFrame, count_col: str = "n", tie_col: str = "word") -> DataFrame:

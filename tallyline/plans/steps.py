@@ -17,7 +17,7 @@ from tallyline.functions import fields as fx
 from tallyline.operators import aggregate, histogram, integrate, records, text
 from tallyline.plans import patents, tallies, words
 from tallyline.session import new_folder
-from tallyline.sources import read_key_value, read_lines, read_table, split_key_value, write_key_value, write_lines
+from tallyline.sources import read_key_value, read_lines, read_lines_in_order, read_table, split_key_value, write_key_value, write_lines
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def write_key_value_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group sizes written as ``group_key<TAB>n`` text, read back as lines in order."""
     path = new_folder(spark, "written") + "/group-sizes"
     write_key_value(patents.group_sizes(_table(spark, tables_dir, patents.PATENTS)).orderBy("group_key"), "group_key", "n", path)
-    return read_lines(spark, path, "\n")
+    return read_lines_in_order(spark, path, "\n")
 
 
 # Projections, generators and filters ---------------------------------------

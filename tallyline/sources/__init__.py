@@ -4,6 +4,7 @@ from tallyline.sources.tables import LINE_TABLES, read_table
 from tallyline.sources.text import (
     read_key_value,
     read_lines,
+    read_lines_in_order,
     split_key_value,
     write_key_value,
     write_lines,
@@ -13,6 +14,7 @@ __all__ = [
     "LINE_TABLES",
     "read_key_value",
     "read_lines",
+    "read_lines_in_order",
     "read_table",
     "split_key_value",
     "write_key_value",

@@ -24,6 +24,18 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
     return spark.read.text(path, lineSep=line_break)
 
 
+def read_lines_in_order(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+    """The lines of :func:`read_lines` in the order of part files and of their place in them.
+
+    Spark reads large files first and long files in parts, so rows of a plain
+    read come in another order.
+    """
+    placed = read_lines(spark, path, line_break).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    )
+    return placed.orderBy("file", "block", "row").select("value")
+
+
 def split_key_value(
     df: DataFrame,
     col: str = "value",

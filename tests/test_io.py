@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
@@ -88,3 +89,28 @@ def test_histogram_tally_total_and_index_writers(spark, scratch):
     assert total[0] == "Riemann Sum:" and abs(float(total[1]) - 9 / 9999) < 1e-15
     citations.write_citing_index(citations.citing_ids_by_cited(line_table(spark, ["3,2", "1,2", "1,5"])), f"{scratch}/c")
     assert [r.value for r in read_lines(spark, f"{scratch}/c").collect()] == ["2\t1,3", "5\t1"]
+
+
+def test_written_order_survives_many_and_split_files(spark, scratch):
+    from tallyline.sources import read_lines_in_order
+
+    numbers = spark.range(4000).select(F.format_string("%05d", "id").alias("value"), F.repeat(F.lit("x"), (F.col("id") % 7 * 9).cast("int")).alias("tail"))
+    write_lines(numbers.repartitionByRange(8, "value").sortWithinPartitions("value"), ["value", "tail"], f"{scratch}/o")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = [r["value"][:5] for r in read_lines_in_order(spark, f"{scratch}/o", "\n").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [f"{i:05d}" for i in range(4000)]
+
+
+def test_totals_do_not_depend_on_partitions(spark):
+    from tallyline.operators.aggregate import labelled_total
+
+    areas = spark.range(1, 20_000).select((0.1 / F.col("id")).alias("area"))
+    assert len({labelled_total(areas.repartition(n), "area").first()["total"] for n in (1, 13, 200)}) == 1
+    odd = spark.createDataFrame([(1e300,), (None,), (2.5,), (float("inf"),)], "area DOUBLE")
+    assert labelled_total(odd, "area").first()["total"] == float("inf")
+    assert labelled_total(odd.where("area is null"), "area").first()["total"] is None
+    assert labelled_total(odd.limit(0), "area").count() == 0
