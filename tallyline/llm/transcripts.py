@@ -21,14 +21,17 @@ from tallyline.llm.tables import carried
 
 ROLES = ("system", "user", "assistant")
 STATES = [(role, opens) for role in ROLES for opens in (True, False)]
-# A word or two at the start of a line, in marks or followed by some: "User:", "[assistant]", "### Reply:", "Q>".
-MARKER = re.compile(r"\s*[*#<\[(|]*\s*([^\W\d_]+(?: [^\W\d_]+)?)\s*(?:[:>\])|*]+)\s*|\s*#+\s*([^\W\d_]+)\s*$")
+# A word or two at the start of a line, in marks or followed by some: "User:", "[assistant]", "### Reply:", "> You:", "Q>".
+MARKER = re.compile(r"\s*+[*#<>\[(|]*+\s*+([^\W\d_]++(?: [^\W\d_]++)?)\s*+[:>\])|*]++\s*+|\s*+#++\s*+([^\W\d_]++)\s*+$")
+# A word marks a role if it opens at least this share of the role's turns, and if it mostly opens all turns of the role
+# in a transcript where it opens one.  "Note:" opens one now and then.
+MARKER_SHARE, FAITHFUL = 0.01, 0.8
 TURNS = "array<struct<role: string, text: string>>"
 
 
 def marker_of(line: str) -> tuple[str, int]:
     """The marker word of a line in lower case, and where the rest starts; no word and 0 without a marker."""
-    found = MARKER.match(line[:60])
+    found = MARKER.match(line)
     return ((found[1] or found[2]).lower(), found.end()) if found else ("", 0)
 
 
@@ -43,6 +46,17 @@ def known_states(roles: list[str], turns: list[str]) -> Iterator[tuple[tuple[str
             yield (role, i == 0), line
 
 
+def faithful_markers(roles: list[str], turns: list[str]) -> Iterator[tuple[str, str]]:
+    """For roles with several turns: which words open ``some`` of them, and which ``all``."""
+    for role in set(roles):
+        words = [marker_of((turn or "").split("\n")[0])[0] for r, turn in zip(roles, turns, strict=True) if r == role]
+        state = str(STATES.index((role, True)))
+        if len(words) > 1:
+            yield from ((state, f"some {word}") for word in set(words))
+            if len(set(words)) == 1:
+                yield state, f"all {words[0]}"
+
+
 def count_lines(examples: DataFrame) -> dict[tuple[str, str], int]:
     """How often states follow each other and show each feature, over all of ``roles, turns``.
 
@@ -61,15 +75,19 @@ def count_lines(examples: DataFrame) -> dict[tuple[str, str], int]:
                     name = str(STATES.index(state))
                     found.update([(before, f"then {name}"), *((name, f) for f in line_features(line))])
                     before = name
+                found.update(faithful_markers(list(roles), list(turns)))
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["state", "seen", "times"])
 
     counted = examples.select("roles", "turns").mapInPandas(count, "state string, seen string, times long")
-    # Words that mark a speaker are few and common; rare ones are left to the unknown marker.
     totals = counted.groupBy("state", "seen").agg(F.sum("times").alias("times"))
-    frequent = totals.where(~F.col("seen").startswith("marker ")).union(
-        totals.where(F.col("seen").startswith("marker ")).orderBy(F.desc("times"), "state", "seen").limit(1000)
-    )
-    return {(r.state, r.seen): r.times for r in frequent.collect()}
+    # Only words that may mark a role are kept: a few hundred at most, whatever the number of examples.
+    parts = totals.select("*", F.split("seen", " ", 2)[0].alias("kind"), F.split("seen", " ", 2)[1].alias("word"))
+    openings = parts.where((F.col("kind") == "marker") & F.col("state").isin([str(i) for i, (_, opens) in enumerate(STATES) if opens]))
+    turns = openings.groupBy("state").agg(F.sum("times").alias("turns"))
+    words = openings.join(F.broadcast(turns), "state").where(F.col("times") >= MARKER_SHARE * F.col("turns")).select("word").distinct()
+    about_words = F.col("kind").isin("marker", "some", "all")
+    kept = parts.where(~about_words).unionByName(parts.where(about_words).join(F.broadcast(words), "word", "left_semi"))
+    return {(r["state"], r["seen"]): r["times"] for r in kept.collect()}
 
 
 class RoleModel:
@@ -81,6 +99,10 @@ class RoleModel:
         for (state, seen), times in counts.items():
             self.totals[state, seen.split(" ")[0]] += times
 
+    def marks(self, state: str, word: str) -> bool:
+        often = self.counts.get((state, f"marker {word}"), 0) >= max(1, MARKER_SHARE * self.totals[state, "marker"])
+        return often and self.counts.get((state, f"all {word}"), 0) >= FAITHFUL * self.counts.get((state, f"some {word}"), 0)
+
     def log_share(self, state: str, seen: str) -> float:
         kind = seen.split(" ")[0]
         return math.log((self.counts.get((state, seen), 0) + 0.1) / (self.totals[state, kind] + 10))
@@ -115,8 +137,7 @@ class RoleModel:
             role, opens = STATES[state]
             if opens:
                 word, rest = marker_of(line)
-                known = word and (str(state), f"marker {word}") in self.counts
-                turns.append((role, [line[rest:] if known else line]))
+                turns.append((role, [line[rest:] if word and self.marks(str(state), word) else line]))
             else:
                 turns[-1][1].append(line)
         return [{"role": role, "text": "\n".join(part).strip()} for role, part in turns]

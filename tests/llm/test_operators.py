@@ -243,6 +243,22 @@ def test_roles_of_unseen_transcripts(spark):
     assert "User:" not in got[80]["rendered"] and got[80]["rendered"].startswith("<|user|>\n")
 
 
+def test_quoted_speakers_are_known_and_notes_stay(spark):
+    rng, told = random.Random(4), []
+    for i in range(150):
+        roles = ["user", "assistant"] * rng.randint(2, 4)
+        said = [("Note: keep the receipt " if rng.random() < 0.1 else "") + " ".join(some_words(rng, 8)) + "." for _ in roles]
+        marks = ("> You: ", "") if i % 2 else ("Q> ", "A> ")
+        turns = [marks[r == "assistant"] + t for r, t in zip(roles, said, strict=True)]
+        told.append((i, roles, turns, "\n".join(turns), said, "x"))
+    df = spark.createDataFrame(told, "id INT, roles ARRAY<STRING>, turns ARRAY<STRING>, text STRING, said ARRAY<STRING>, rendered STRING")
+    got = transcripts.format_transcripts(df.where("id >= 50").select("id", "text", "said", "rendered"), df.where("id < 50")).collect()
+    assert sum([t["text"] for t in r["turns"]] == r["said"] for r in got) >= 95
+    assert transcripts.format_transcripts(df.limit(0), df).count() == 0 and not any("You:" in r["rendered"] for r in got)
+    long = " " * 200_000 + "a" * 200_000
+    assert transcripts.marker_of(long) == ("", 0) and transcripts.marker_of(long + ":") == ("a" * 200_000, len(long) + 1)
+
+
 def test_queries_give_one_row_per_document(spark, data_root):
     folder = f"{data_root}/sf0.001"
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
