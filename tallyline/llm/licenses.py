@@ -41,8 +41,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def pairs(words: Column) -> Column:
-    """Hashes of all pairs of neighbouring words, in order; the last word gives one by itself."""
-    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(F.lower(a), F.lower(b)))
+    """All pairs of neighbouring words in order, with their hash; the last word gives one by itself."""
+    return F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.struct(F.xxhash64(F.lower(a), F.lower(b)).alias("pair"), a.alias("one"), b.alias("two"))
+    )
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
@@ -66,17 +68,20 @@ def license_spans(documents: DataFrame) -> DataFrame:
     Each text also has one row without a label, the only one with ``kept``.
     """
     texts = documents.withColumn("words", F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), ""))
-    every = F.posexplode(F.concat(F.array(F.lit(0).cast("long")), pairs(F.col("words")))).alias("at", "pair")
-    matches = texts.select("row", "kept", "words", every).join(F.broadcast(template_pairs(documents.sparkSession)), "pair")
+    none = F.struct(F.lit(0).cast("long").alias("pair"), F.lit(None).cast("string").alias("one"), F.lit(None).cast("string").alias("two"))
+    # Each pair brings its own words, so that the text itself is not copied for each of them.
+    listed = texts.select("row", "kept", F.size("words").cast("long").alias("n_words"), F.concat(F.array(none), pairs(F.col("words"))).alias("pairs"))
+    every = listed.select("row", "kept", "n_words", F.posexplode("pairs").alias("at", "p")).select("row", "kept", "n_words", "at", "p.*")
+    matches = every.join(F.broadcast(template_pairs(documents.sparkSession)), "pair")
 
-    def same(place: Column, word: str) -> Column:
-        return F.translate(F.get("words", place), UPPER, LOWER) == F.col(word)
+    def same(word: str, known: str) -> Column:
+        return F.translate(word, UPPER, LOWER) == F.col(known)
 
-    true = F.when(F.col("label").isNull(), F.col("at") == 0).otherwise(same(F.col("at") - 1, "first") & same(F.col("at"), "second"))
+    true = F.when(F.col("label").isNull(), F.col("at") == 0).otherwise(same("one", "first") & same("two", "second"))
     diagonal = (F.col("at") - 1 - F.col("place")).alias("diagonal")
     keys = ["row", "template", "label", "exact", "needed"]
     kept = F.when(F.col("label").isNull(), F.col("kept")).alias("kept")
-    votes = matches.where(true).select(*keys, F.size("words").cast("long").alias("n_words"), diagonal, "place", kept)
+    votes = matches.where(true).select(*keys, "n_words", diagonal, "place", kept)
     voted = votes.groupBy(*keys, "n_words", "diagonal").agg(F.collect_set("place").alias("places"), F.first("kept").alias("kept"))
 
     order = Window.partitionBy("row", "template").orderBy("diagonal")

@@ -12,6 +12,7 @@ credentials.  The model is trained in a second or two on lines that
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -146,9 +147,10 @@ class SpanModel:
 
     def spans(self, text: str, fixed: Iterable[Span] = ()) -> Iterator[Span]:
         """The best spans of a text that overlap none of the fixed ones."""
-        fixed = sorted(fixed)
+        starts, ends = apart(fixed)
         for before, run in atom_runs(text):
-            taken = [any(a < end and start < b for a, b, _ in fixed) for start, end in run] if fixed else [False] * len(run)
+            # The last fixed stretch that starts before an atom's end is the only one that can reach into it.
+            taken = [(i := bisect_left(starts, end)) > 0 and ends[i - 1] > start for start, end in run]
             if all(taken):
                 continue
             best: list[tuple[float, int, str]] = [(0.0, 0, "")]
@@ -169,6 +171,19 @@ class SpanModel:
             yield from reversed(chosen)
 
 
+def apart(spans: Iterable[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover, none of which overlap."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def log_add(a: float, b: float) -> float:
     high, low = max(a, b), min(a, b)
     return high if low == -math.inf else high + math.log1p(math.exp(low - high))
