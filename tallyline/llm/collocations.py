@@ -258,8 +258,9 @@ def count_phrases(documents: DataFrame, longest: int, min_count: int, lang_col:
                 numbers[pairs.field(0).to_numpy() + 1] = pairs.field(1).to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([without_breaks(numbers[codes], 2).tobytes()])], ["block", "codes"])
 
-    in_blocks = encoded.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words.select("lang", "word", "number"), ["lang", "word"])
-    known = in_blocks.groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("known"))
+    # One row for each word of a block, also for those without a number, which the lists then leave out.
+    in_blocks = encoded.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words.select("lang", "word", "number"), ["lang", "word"], "left")
+    known = in_blocks.groupBy("block").agg(F.collect_list(F.when(F.col("number").isNotNull(), F.struct("place", "number"))).alias("known"))
     blocks = encoded.select("block", "codes").join(known, "block").select("block", "codes", "known").mapInArrow(renumber, "block long, codes binary")
     counted = words.select(F.array("number").alias("phrase"), "n")
     for size in range(2, longest + 1):
