@@ -41,10 +41,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def pairs(words: Column) -> Column:
-    """All pairs of neighbouring words in order, with their hash; the last word gives one by itself."""
-    return F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda a, b: F.struct(F.xxhash64(F.lower(a), F.lower(b)).alias("pair"), a.alias("one"), b.alias("two"))
-    )
+    """Hashes of all pairs of neighbouring words, in order; the last word gives one by itself."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(F.lower(a), F.lower(b)))
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
@@ -68,11 +66,16 @@ def license_spans(documents: DataFrame) -> DataFrame:
     Each text also has one row without a label, the only one with ``kept``.
     """
     texts = documents.withColumn("words", F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), ""))
-    none = F.struct(F.lit(0).cast("long").alias("pair"), F.lit(None).cast("string").alias("one"), F.lit(None).cast("string").alias("two"))
+    templates = template_pairs(documents.sparkSession)
+    known = [r["pair"] for r in templates.select("pair").distinct().collect()]  # as many as the templates above have words
+    places = F.filter(F.transform(pairs(F.col("words")), lambda h, i: F.when(h.isin(known), i)), lambda i: i.isNotNull())
+    found = texts.select("row", "kept", F.size("words").cast("long").alias("n_words"), "words", places.alias("places"))
     # Each pair brings its own words, so that the text itself is not copied for each of them.
-    listed = texts.select("row", "kept", F.size("words").cast("long").alias("n_words"), F.concat(F.array(none), pairs(F.col("words"))).alias("pairs"))
-    every = listed.select("row", "kept", "n_words", F.posexplode("pairs").alias("at", "p")).select("row", "kept", "n_words", "at", "p.*")
-    matches = every.join(F.broadcast(template_pairs(documents.sparkSession)), "pair")
+    told = F.transform("places", lambda i: F.struct((i + 1).alias("at"), F.get("words", i).alias("one"), F.get("words", i + 1).alias("two")))
+    none = F.struct(F.lit(0).alias("at"), F.lit(None).cast("string").alias("one"), F.lit(None).cast("string").alias("two"))
+    every = found.select("row", "kept", "n_words", F.explode(F.concat(F.array(none), told)).alias("p")).select("row", "kept", "n_words", "p.*")
+    pair = F.when(F.col("at") == 0, F.lit(0).cast("long")).otherwise(F.xxhash64(F.lower("one"), F.lower("two")))
+    matches = every.withColumn("pair", pair).join(F.broadcast(templates), "pair")
 
     def same(word: str, known: str) -> Column:
         return F.translate(word, UPPER, LOWER) == F.col(known)
