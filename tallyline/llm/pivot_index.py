@@ -12,6 +12,7 @@ rows get their true distance too, so that none is missed.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,15 @@ BLOCK_QUERIES = 1_000
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` vectors of ``id, vector`` that lie well apart.
+    """Up to ``count`` vectors of ``id, vector``, all of one length, that lie well apart.
 
     They come from a sample of ``4 * count`` rows, taken by the order of
     their hashes.  Of near copies only one becomes a pivot, since the others
     would tell nothing new.
     """
     sample = vectors.orderBy(F.xxhash64("id", "vector"), "id").limit(4 * count).select("vector").toPandas()["vector"]
-    rows = np.array([v for v in sample if len(v) == len(sample[0])], dtype=np.float64)
-    apart = np.median(np.linalg.norm(rows - rows.mean(axis=0), axis=1)) / 2 if len(rows) else 0
+    rows = np.array([*sample], dtype=np.float64)
+    apart = np.median(np.linalg.norm(rows - rows.mean(axis=0), axis=1)) / 2
     chosen = rows[:1]
     for row in rows[1:]:
         if len(chosen) < count and np.linalg.norm(chosen - row, axis=1).min() > apart:
@@ -115,10 +116,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` nearest other vectors by Euclidean distance.
 
-    Ties go to the smaller id.  Rows that are null, zero, hold null or
-    non-finite components or have another length than the pivots take no part,
-    nor do rows without an id.  A repeated row counts once.  With fewer than
-    ``k`` others a query gets them all.
+    Ties go to the smaller id.  Only vectors of a query's own length are
+    compared with it: each length has an index of its own.  Vectors that are
+    null, zero or hold null or non-finite components take no part, nor do rows
+    without an id.  A repeated row counts once.  With fewer than ``k`` others a
+    query gets them all.  Without vectors or queries the result is empty.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -127,12 +129,17 @@ def nearest_neighbours(
         return df.where(real & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), value.alias("vector"))
 
     index, asked = usable(vectors).dropDuplicates(), usable(queries).dropDuplicates()
+    rows, asking = (dict(df.groupBy(F.size("vector")).count().collect()) for df in (index, asked))
+    found = [
+        search_length(*(df.where(F.size("vector") == length) for df in (index, asked)), 1 + rows[length] // BLOCK_ROWS, 1 + asking[length] // BLOCK_QUERIES, k)
+        for length in sorted(rows.keys() & asking.keys())
+    ]
+    return reduce(DataFrame.union, found) if found else vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+
+def search_length(index: DataFrame, asked: DataFrame, row_blocks: int, query_blocks: int, k: int) -> DataFrame:
+    """:func:`nearest_neighbours` for ``id, vector`` of one length, in so many blocks of rows and of queries."""
     pivots = choose_pivots(index)
-    if not len(pivots):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    length = pivots.shape[1]
-    index, asked = (df.where(F.size("vector") == length) for df in (index, asked))
-    row_blocks, query_blocks = 1 + index.count() // BLOCK_ROWS, 1 + asked.count() // BLOCK_QUERIES
 
     def block(df: DataFrame, own: int, other: int, names: list[str], asks: bool) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
@@ -140,7 +147,7 @@ def nearest_neighbours(
 
     def search(table: pa.Table) -> pa.Table:
         asks, ids = table["asks"].to_numpy(), table["id"].to_numpy()
-        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+        matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, pivots.shape[1])
         found = []
         if not asks.all():
             found = list(search_block(matrix[asks], matrix[~asks], ids[~asks], ids[asks], pivots, k))
