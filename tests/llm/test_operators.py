@@ -216,6 +216,36 @@ def test_nearest_neighbours_recall(spark):
     assert len(found) == 40 and right / (10 * len(found)) >= 0.9
 
 
+def test_neighbours_are_sought_among_vectors_of_the_same_length(spark):
+    rng = np.random.default_rng(8)
+    table = [(i, rng.normal(size=3 + i % 3).tolist(), "x", 1) for i in range(60)] + [(60, [1.0], "x", 1), (None, [1.0], "x", 1)]
+    df = spark.createDataFrame(table * 2, "vec_id BIGINT, embedding ARRAY<DOUBLE>, id STRING, rank INT")
+    expected = []
+    for i, v, *_ in table[:60]:
+        near = sorted((np.linalg.norm(np.subtract(v, w)), j) for j, w, *_ in table[:60] if i != j and len(v) == len(w))
+        expected += [(i, rank, j) for rank, (_, j) in enumerate(near[:4], 1)]
+    assert sorted(r[:3] for r in rows(pivot_index.nearest_neighbours(df, df, 4))) == expected
+    assert rows(pivot_index.nearest_neighbours(df.limit(0), df)) == rows(pivot_index.nearest_neighbours(df, df.limit(0))) == []
+
+
+@pytest.mark.parametrize("length", [16, 64, 768])
+@pytest.mark.parametrize("joined", [1, 2, 3])
+def test_near_vectors_meet_in_a_cell_and_others_seldom(length, joined):
+    rng = np.random.default_rng(9)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 2000, length)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    near = 0.98 * a + (1 - 0.98**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    here, there = (lattice_dedup.lattice_cells(x, np.zeros(2000), joined, 0.98) for x in (a, near))
+    met = (here[:, :, :, None] == there[:, :, None, :]).any(axis=(1, 2, 3))
+    largest = max(np.unique(here[:, table, 0], return_counts=True)[1].max() for table in range(here.shape[1]))
+    assert met.mean() >= 0.999 and largest <= 2000 * (0.05 if joined == 1 else 0.01)
+
+
+def test_no_vectors_have_no_near_duplicates(spark):
+    _, df = vectors(spark)
+    assert rows(lattice_dedup.near_duplicate_vectors(df.limit(0))) == []
+
+
 @pytest.mark.parametrize("spread", [0, 1e-3, 0.02])
 def test_nearest_neighbours_in_a_large_group_of_copies(spread):
     rng = np.random.default_rng(6)
