@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyline.llm import byte_bpe, jaccard_join, lattice_dedup, licenses, line_dedup, packing, personal_data, pivot_index, quality, transcripts
+from tallyline.llm import byte_bpe, jaccard_join, lattice_dedup, license_texts, licenses, line_dedup, packing, personal_data, pivot_index, quality, transcripts
 from tests.conftest import rows
 
 SCHEMA = "doc_id BIGINT, text STRING, ids STRING, spans STRING, clean_text STRING, keep INT"
@@ -156,6 +157,32 @@ def test_license_places_and_notices(spark):
     assert got[5]["n_words"] == 3 and got[None]["n_words"] == 20_000 and len(got) == len(texts)
 
 
+def test_license_texts_are_found_with_changes(spark):
+    texts = {label: " ".join(t.split()) for label, t in license_texts.TEXTS.items()}
+    rng = random.Random(11)
+    changed = [" ".join(w if rng.random() > 0.05 else "other" for w in t.split()) for t in texts.values()]
+    warranty = texts["mit-text"][texts["mit-text"].index("The above") :]
+    table = [f"{' '.join(some_words(rng, 30))} {t.upper()} {t}" for t in changed] + [warranty, warranty[:200], warranty]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(documents(spark, table)).collect()}
+    for i, label in enumerate(texts):
+        assert {x for x in got[i]["labels"].split(",") if x.endswith("-text")} == {label} and got[i]["score"] <= 1
+    assert got[len(texts)]["labels"] == got[None]["labels"] == "mit-text" and got[len(texts) + 1]["labels"] == ""
+
+
+def test_license_places_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    known = ["gnu", "General", "public", "license", "LICENSE", "apache", "cc", "by", "mit", "é"]
+    texts = [rng.choice(["", " ", "\n"]).join(["", *(w + rng.choice(" -\n.") for w in rng.choices(known, k=rng.randint(0, 40)))]) for _ in range(300)]
+    found = licenses.scan_licenses(documents(spark, [*texts, None]))
+    for r in found.where("doc_id is not null").collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(texts[r["doc_id"]]))
+        places = [(i, label) for t, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(t.split())] == t.split()]
+        starts = [i for i, _ in places]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r["base_labels"] == ",".join(sorted({label for _, label in places}))
+    assert rows(licenses.scan_licenses(documents(spark, ["a"]).limit(0))) == []
+
+
 def test_quality_separates_clean_from_broken_text(spark):
     rng = random.Random(5)
     good = [" ".join(some_words(rng, 60)).capitalize() + "." for _ in range(160)]
