@@ -119,6 +119,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.group_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_passage_spread_over_the_table_makes_no_candidates(spark, monkeypatch):
+    rng, candidates = random.Random(5), []
+    components = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda edges, *ends: candidates.append(edges.count()) or components(edges, *ends))
+    passage = " ".join(some_words(rng, 20))
+    docs = documents(spark, [" ".join([passage, *some_words(rng, 100)]) for _ in range(200)]).repartition(200, "doc_id")
+    assert jaccard_join.distinct_documents(docs).count() == 200
+    assert candidates == [0, 0]
+
+
 def test_pipeline_keeps_one_of_many_copies(spark):
     rng = random.Random(4)
     copied = ["\n".join([*(" ".join(some_words(rng, 9)) for _ in range(n)), "refrain", "", "refrain"]) for n in (1, 8, 30)]
