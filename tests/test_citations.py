@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tallyline.operators import graph
 from tallyline.plans import citation_graph, citations
 from tests.conftest import line_table, rows
 
@@ -130,3 +131,22 @@ def test_citation_families_match_union_find(spark):
     assert got == union_find_families(pairs)
     sizes = dict(rows(citation_graph.family_sizes(table)))
     assert sizes[500] == 41 and sizes[999] == 1 and sum(sizes.values()) == len(got)
+
+
+def test_patent_rank_rounds_carry_only_what_still_changes(spark, monkeypatch):
+    sizes = []
+    stored = graph._stored
+
+    def spy(df):
+        kept = stored(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "_stored", spy)
+    edges = [(1000 + i, 2000 + i) for i in range(300)] + [(i, i + 1) for i in range(1, 9)]
+    got = dict(rows(citation_graph.patent_rank(line_table(spark, [f"{a},{b}" for a, b in edges]))))
+    want = exact_ranks(edges)
+    assert set(got) == set(want) and all(abs(got[v] - r) <= 1e-9 * r for v, r in want.items())
+    # edges, weighted edges and the first wave hold every patent; later steps only the chain's rest
+    assert [n for n in sizes if n > 308] == [609] and sizes[-1] == 0
+    assert sum(sizes[4:]) < 100
