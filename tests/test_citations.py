@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallyline.operators import graph
 from tallyline.plans import citation_graph, citations
@@ -150,3 +151,27 @@ def test_patent_rank_rounds_carry_only_what_still_changes(spark, monkeypatch):
     # edges, weighted edges and the first wave hold every patent; later steps only the chain's rest
     assert [n for n in sizes if n > 308] == [609] and sizes[-1] == 0
     assert sum(sizes[4:]) < 100
+
+
+def test_citation_families_spread_a_giant_family_over_tasks(spark, monkeypatch):
+    largest = []
+    written = graph.written
+
+    def spy(df, folder):
+        kept = written(df, folder)
+        sizes = kept.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+        largest.append(sizes or 0)
+        return kept
+
+    monkeypatch.setattr(graph, "written", spy)
+    monkeypatch.setattr(graph, "HUB_EDGES", 100, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = line_table(spark, [f"{i},1" for i in range(2, 4002)]).repartition(8)
+        got = dict(rows(citation_graph.citation_families(table)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == dict.fromkeys(range(1, 4002), 1)
+    assert max(largest) < 2000
