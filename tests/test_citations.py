@@ -154,13 +154,13 @@ def test_patent_rank_rounds_carry_only_what_still_changes(spark, monkeypatch):
 
 
 def test_citation_families_spread_a_giant_family_over_tasks(spark, monkeypatch):
-    largest = []
+    largest, plans = [], []
     written = graph.written
 
     def spy(df, folder):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
         kept = written(df, folder)
-        sizes = kept.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
-        largest.append(sizes or 0)
+        largest.append(kept.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] or 0)
         return kept
 
     monkeypatch.setattr(graph, "written", spy)
@@ -170,8 +170,12 @@ def test_citation_families_spread_a_giant_family_over_tasks(spark, monkeypatch):
     try:
         table = line_table(spark, [f"{i},1" for i in range(2, 4002)]).repartition(8)
         got = dict(rows(citation_graph.citation_families(table)))
+        sizes = rows(citation_graph.family_sizes(table))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert got == dict.fromkeys(range(1, 4002), 1)
+    assert got == dict.fromkeys(range(1, 4002), 1) and sizes == [(1, 4001)]
     assert max(largest) < 2000
+    # the hub's minimum goes to its links, which are not gathered by their common end
+    joins = [plan for plan in plans if "Join" in plan]
+    assert joins and all("BroadcastHashJoin" in plan for plan in joins)
