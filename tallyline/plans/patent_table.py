streaming_latest_patent_records: parse each patent line once

Symptom: Classifying patent lines took almost all of the CPU time of the stream that keeps the current patent table.
Evidence: On 0.06 GB the stage that classifies and stores 900,095 lines used 103 CPU seconds. In its plan every typed field parsed the whole line again, because each parse stood behind the field's own "is valid" condition, where Spark does not share it.
Fix: The condition now decides which lines are parsed, so all fields of a line share one parse. Other lines still get NULL fields, and rows read stay at 2,667,717: each of the three scans is needed.
Effect: at 1 GB of input CPU 2585 -> 1195 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 82 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13558 -> 4653 s, shuffle 12.87 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 27.40 GB, longest task 94 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2702 -> 1190 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 87 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,7 @@ Empty fields become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import csv
@@ -51,8 +51,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"'}
 _TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in PATENT_COLUMNS)
 
 
-def _typed_columns(line: str = "_line") -> list:
-    """The 13 typed columns of a valid line; empty fields become NULL.
+def _typed_columns(line: str | Column = "_line") -> list:
+    """The 13 typed columns of a valid line; empty fields become NULL, and so do all fields of a NULL line.
 
     Only lines accepted by :data:`VALID_RECORD` reach this step, and on those
     Spark's CSV parser splits and unquotes exactly as the grammar says, so
@@ -100,24 +100,17 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
         .when(n_fields != len(PATENT_COLUMNS), F.concat(F.lit("field count "), n_fields.cast("string")))
         .otherwise(F.lit("bad or missing value"))
     )
-    classified = parsed.select(
-        *LINE_COLUMNS, "value", "_line", status.alias("status"), F.when(status == "invalid", reason).alias("reason")
-    )
+    classified = parsed.select(*LINE_COLUMNS, "value", "_line", status.alias("status"))
+    # Parsing NULL gives NULL fields.  With the condition on the line instead of on each field, Spark parses a line once for all of them.
     return classified.select(
-        *_typed_valid(),
+        *_typed_columns(F.when(F.col("status") == "valid", F.col("_line"))),
         *LINE_COLUMNS,
         "value",
         "status",
-        "reason",
+        F.when(F.col("status") == "invalid", reason).alias("reason"),
     )
 
 
-def _typed_valid() -> list:
-    """Typed columns that are NULL on lines whose status is not ``valid``."""
-    names = [name for name, _ in PATENT_COLUMNS]
-    return [F.when(F.col("status") == "valid", c).alias(n) for c, n in zip(_typed_columns(), names)]
-
-
 def typed_patent_records(lines: DataFrame) -> DataFrame:
     """The valid lines as typed patent rows, repeats included."""
     line = csv.strip_one_cr("value")

@@ -34,6 +34,23 @@ def test_typed_records_and_quarantine(spark):
     assert bad[OPEN_QUOTE] == "unbalanced quotes" and bad[SHORT] == "field count 3"
 
 
+def test_classified_lines_have_typed_fields_only_where_valid(spark):
+    table = line_table(spark, [HEADER, GOOD, GOOD, KOREA, "", None, OPEN_QUOTE, SHORT, NO_DAY])
+    classified = patent_table.classify_patent_lines(table)
+    valid = classified.where("status = 'valid'").select(*patent_table.TABLE_COLUMNS)
+    assert sorted(rows(valid), key=str) == sorted(rows(patent_table.typed_patent_records(table)), key=str)
+    fields = [name for name, _ in patent_table.PATENT_COLUMNS]
+    others = classified.where("status <> 'valid'")
+    assert [r["status"] for r in others.orderBy("line_no").collect()] == ["header", "blank", *["invalid"] * 4]
+    assert {tuple(r) for r in others.select(*fields).collect()} == {(None,) * len(fields)}
+
+
+def test_a_classified_line_is_parsed_once_for_all_fields(spark):
+    plan = patent_table.classify_patent_lines(line_table(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
+    # Spark shares a parse between fields only if none of them hides it behind a condition.
+    assert "try_cast(from_csv(" in plan and "THEN try_cast(from_csv(" not in plan
+
+
 def test_latest_version_wins_and_merges_commute(spark):
     v1 = GOOD.replace(",25,", ",1,")
     v2 = GOOD.replace(",25,", ",2,")
