word_collocations: count and shuffle the word pairs once

Symptom: Finding word pairs in 0.02 GB of text shuffled 352 MB.
Evidence: The plan cut the text into pairs and shuffled their counts twice, 104 MB each time: once for the result and once for the number of all pairs. The joins asked for a first word that is not null, the total did not, so Spark saw two different inputs.
Fix: The pairs are filtered for both words before they are counted, which gives all uses of the counts the same plan, and the total is the sum of the frequencies of first words. No table is broadcast by force.
Effect: at 1 GB of input CPU 934 -> 670 s, shuffle 2.44 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3996 -> 2382 s, shuffle 11.31 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 1.36 GB, longest task 69 -> 66 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 968 -> 662 s, shuffle 2.44 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -113,18 +113,20 @@ def word_collocations(lines: DataFrame, col: str = "value") -> DataFrame:
     Dropped tokens are passed over, so the words around them follow each
     other; overlapping pairs all count.  ``lift`` is how much more often the
     pair occurs than its words' frequencies as first and second word suggest.
-    Both frequencies are sums over the counted pairs, so the lines are read
-    and cut into words once.
+    Both frequencies and the number of all pairs are sums over the counted
+    pairs, so the lines are read and cut into words once.
     """
     kept = F.filter(tx.word_pieces(col), lambda w: (w != "") & ~tx.is_digit_code(w))
     in_order = lines.select(kept.alias("w")).where(F.size("w") > 1)
     followed = in_order.select(F.explode(F.arrays_zip(F.col("w").alias("first"), F.slice("w", 2, F.size("w")).alias("second"))).alias("p"))
-    pairs = followed.select(F.col("p.first").alias("first_word"), F.col("p.second").alias("second_word")).where("second_word is not null")
+    pairs = followed.select(F.col("p.first").alias("first_word"), F.col("p.second").alias("second_word"))
+    # The joins below need both words.  Asking for both here leaves every use of the counts with the same plan, which Spark runs once.
+    pairs = pairs.where("first_word is not null and second_word is not null")
     counts = aggregate.count_by_key(pairs, ["first_word", "second_word"])
-    firsts = counts.groupBy("first_word").agg(F.sum("n").cast("double").alias("f"))
-    seconds = counts.groupBy("second_word").agg(F.sum("n").cast("double").alias("s"))
-    total = counts.select(F.sum("n").cast("double")).scalar()
-    lift = F.col("n") * total / (F.col("f") * F.col("s"))
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("f"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("s"))
+    total = firsts.select(F.sum("f").cast("double")).scalar()
+    lift = F.col("n") * total / (F.col("f").cast("double") * F.col("s").cast("double"))
     return counts.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "n", lift.alias("lift"))
 
 

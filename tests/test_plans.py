@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyline.plans import citations, patent_table, patents, tallies, words
+from tests.conftest import line_table
 
 
 def plan(df) -> str:
@@ -59,6 +60,21 @@ def test_riemann_sum_shuffles_one_row_per_task(spark, folder):
     assert "partial_sum" in text
 
 
+def test_word_pairs_are_counted_and_shuffled_once(spark):
+    # Frequencies and total come from the same counts.  NULL text has no pairs; a repeated line counts again.
+    lines = line_table(spark, ["a b", "a b", None, "b c"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = words.word_collocations(lines)
+        text = plan(pairs)
+        assert sorted(map(tuple, pairs.collect())) == [("a", "b", 2, 1.5), ("b", "c", 1, 3.0)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Subquery" in text and text.count("Generate explode") == 1
+
+
 def test_rank_rounds_leave_edges_in_place(spark, monkeypatch):
     from tallyline.operators import graph
 
