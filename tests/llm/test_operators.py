@@ -296,6 +296,20 @@ def test_nearest_neighbours_in_a_large_group_of_copies(spread):
         assert near.tolist() == ids[order[order != i][:10]].tolist()
 
 
+def test_rows_out_of_reach_are_not_measured_exactly(monkeypatch):
+    rng = np.random.default_rng(7)
+    matrix, ids = rng.normal(size=(3000, 64)), np.arange(3000)
+    measured, exact = [], pivot_index.true_distance
+    monkeypatch.setattr(pivot_index, "true_distance", lambda rows, query: measured.append(len(rows)) or exact(rows, query))
+    found = list(pivot_index.search_block(matrix[:50], matrix, ids, ids[:50], matrix[100:200], 10))
+    for i, (near, distance) in enumerate(found):
+        all_distances = np.sqrt(((matrix - matrix[i]) ** 2).sum(axis=1))
+        order = np.lexsort((ids, all_distances))[1:11]
+        assert near.tolist() == order.tolist() and distance.tolist() == all_distances[order].tolist()
+    # The pivots rule out hardly any of these rows, which have no structure.
+    assert sum(measured) <= 50 * 3000 * (pivot_index.RERANKED + 0.02)
+
+
 def test_roles_of_unseen_transcripts(spark):
     rng, marks = random.Random(8), [("User: ", "Assistant: "), ("[human] ", "[ai] ")]
     told = []
