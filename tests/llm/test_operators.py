@@ -296,6 +296,14 @@ def test_nearest_neighbours_in_a_large_group_of_copies(spread):
         assert near.tolist() == ids[order[order != i][:10]].tolist()
 
 
+def test_counting_vectors_by_length_does_not_shuffle_them(spark):
+    table = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (2, [3.0]), (3, [3.0])]
+    counts = pivot_index.rows_by_length(spark.createDataFrame(table, "id BIGINT, vector ARRAY<DOUBLE>"))
+    assert sorted(rows(counts)) == [(1, 2), (2, 2)]
+    exchanges = counts._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1:]
+    assert exchanges and not any("vector#" in x.partition("\n")[0].replace("xxhash64(vector", "") for x in exchanges)
+
+
 def test_rows_out_of_reach_are_not_measured_exactly(monkeypatch):
     rng = np.random.default_rng(7)
     matrix, ids = rng.normal(size=(3000, 64)), np.arange(3000)
